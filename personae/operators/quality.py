@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from personae.functions.columns import birth_date_from_text, count_where, strip_space, utc_date
-from personae.sources.records import distinct_record_leaves
+from personae.sources.records import distinct_record_leaves, first_delivery
 
 
 def untidy_text_fields(records: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def age_birth_date_mismatch(records: DataFrame) -> DataFrame:
 def late_arrival_report(records: DataFrame) -> DataFrame:
     """Per UTC day of fetch: records, and how many landed over an hour / a day late."""
     first = (records.groupBy("record_id")
-             .agg(F.min("fetched_at").alias("fetched_at"), F.min("arrived_at").alias("arrived_at")))
+             .agg(F.min_by("fetched_at", first_delivery()).alias("fetched_at"),
+                  F.min("arrived_at").alias("arrived_at")))
     lag = F.unix_micros("arrived_at") - F.unix_micros("fetched_at")
     hour = 3600 * 1_000_000
     return (first.withColumn("lag", lag)

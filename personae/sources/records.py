@@ -54,12 +54,17 @@ def bad_birth_date() -> Column:
     return F.col("p_dob_date").isNotNull() & birth_date_from_text("p_dob_date").isNull()
 
 
+def first_delivery() -> Column:
+    """Ordering that picks a record's first delivery: earliest arrival, then batch and seq."""
+    return F.struct("arrived_at", "batch_id", "seq")
+
+
 def distinct_record_leaves(records: DataFrame) -> DataFrame:
-    """One row per record_id (its earliest arrival) with the leaf columns."""
+    """One row per record_id (its first delivery) with the leaf columns."""
     lv = person_leaves(records, keep=RECORD_KEYS)
     rest = [c for c in lv.columns if c != "record_id"]
     return (lv.groupBy("record_id")
-            .agg(F.min_by(F.struct(*rest), F.col("arrived_at")).alias("r"))
+            .agg(F.min_by(F.struct(*rest), first_delivery()).alias("r"))
             .select("record_id", "r.*"))
 
 
