@@ -16,7 +16,7 @@ from personae import schemas
 from personae.functions.columns import count_where, normalise_email
 from personae.operators.enrich import ANSWER, PAIR, pair_status, with_pair_status
 from personae.sources import table_store
-from personae.sources.payloads import find_bad_payloads, payload_record_leaves
+from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
 from personae.sources.records import (bad_birth_date, distinct_record_leaves, missing_paths,
                                       person_columns)
 from personae.sources.storage import exists, stage
@@ -67,9 +67,10 @@ def _publish_checked(spark: SparkSession, staged: DataFrame, bad_payloads: int,
 def load_users(payloads: DataFrame, responses: DataFrame, table: str, root: str) -> DataFrame:
     """Load every saved person payload into ``table``, all or nothing; return the summary."""
     spark = payloads.sparkSession
-    bad_payloads = find_bad_payloads(payloads).count()
+    classified = stage(classify_payloads(payloads), "classified-payloads")
+    bad_payloads = classified.where(F.col("reason").isNotNull()).count()
     status = pair_status(responses)
-    leaves = payload_record_leaves(payloads).withColumnRenamed("position", "pos")
+    leaves = element_leaves(payload_elements(classified)).withColumnRenamed("position", "pos")
     staged = stage(checked_rows(leaves, status, ["payload_id", "pos"]), "load-users")
     return _publish_checked(spark, staged, bad_payloads, table, root)
 

@@ -34,25 +34,41 @@ def find_bad_payloads(payloads: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def good_payload_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of each good payload's results array.
+def classify_payloads(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each payload with its ``reason`` (NULL when good) and ``results`` as JSON texts.
 
-    Columns: ``keep``, ``position`` (0-based) and ``element`` (JSON text).
+    The body is parsed once here; later steps read ``results`` without parsing
+    the envelope again.
     """
+    keep = keep or ["payload_id", "batch_id", "status"]
+    return payloads.select(*keep, payload_reason().alias("reason"),
+                           F.from_json("body", schemas.ENVELOPE).getField("results").alias("results"))
+
+
+def payload_elements(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per element of each good payload: ``keep``, ``position`` (0-based), ``element``."""
+    keep = keep or ["payload_id"]
+    return (classified.where(F.col("reason").isNull())
+            .select(*keep, F.posexplode("results").alias("position", "element")))
+
+
+def element_leaves(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Leaf columns of each element, parsed into the allow-listed person struct."""
+    keep = keep or ["payload_id"]
+    parsed = elements.select(*keep, "position", F.from_json("element", schemas.PERSON).alias("user"))
+    return person_leaves(parsed, keep=[*keep, "position"])
+
+
+def good_payload_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per element of each good payload's results array (JSON text)."""
     keep = keep or ["payload_id"]
-    parsed = (payloads.select(*keep, "status", "body",
-                              F.from_json("body", schemas.ENVELOPE).getField("results").alias("results"),
-                              payload_reason().alias("reason"))
-              .where(F.col("reason").isNull()))
-    return parsed.select(*keep, F.posexplode("results").alias("position", "element"))
+    return payload_elements(classify_payloads(payloads, keep), keep)
 
 
 def payload_record_leaves(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Leaf columns of every record in good payloads."""
     keep = keep or ["payload_id"]
-    elements = good_payload_elements(payloads, keep).select(
-        *keep, "position", F.from_json("element", schemas.PERSON).alias("user"))
-    return person_leaves(elements, keep=[*keep, "position"])
+    return element_leaves(good_payload_elements(payloads, keep), keep)
 
 
 def read_person_batches(payloads: DataFrame) -> DataFrame:

@@ -33,9 +33,20 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """Leaf columns of each record's first delivery; later copies are dropped."""
-    return person_leaves(records, keep=RECORD_KEYS).dropDuplicates(["record_id"])
+def distinct_record_stream(records: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """Leaf columns of each record's first delivery; later copies are dropped.
+
+    By default every record_id stays in the de-duplication state, so a copy
+    is dropped however late it lands.  With ``state_horizon`` (for example
+    "31 days") the state of a record expires once arrivals have moved that
+    far past its first delivery, which bounds the state when redeliveries
+    are known never to be later than that.
+    """
+    leaves = person_leaves(records, keep=RECORD_KEYS)
+    if state_horizon is None:
+        return leaves.dropDuplicates(["record_id"])
+    return (leaves.withWatermark("arrived_at", state_horizon)
+            .dropDuplicatesWithinWatermark(["record_id"]))
 
 
 # --- payloads -> flat records ------------------------------------------------------------
@@ -65,7 +76,7 @@ def flat_payload_schema() -> T.StructType:
 # --- records -> users --------------------------------------------------------------------
 
 def stream_records_to_users(records: DataFrame, status: DataFrame, sink: str, quarantine: str,
-                            checkpoint: str) -> None:
+                            checkpoint: str, state_horizon: str | None = None) -> None:
     """Flatten, check and enrich each first delivery; good rows to ``sink``, bad to ``quarantine``.
 
     ``status`` is the staged pair status (:func:`personae.operators.enrich.pair_status`).
@@ -87,7 +98,7 @@ def stream_records_to_users(records: DataFrame, status: DataFrame, sink: str, qu
         finally:
             flagged.unpersist()
 
-    stream = distinct_record_stream(records)
+    stream = distinct_record_stream(records, state_horizon)
     run_until_caught_up(stream.writeStream.foreachBatch(batch_writer(process)), checkpoint)
 
 
@@ -137,7 +148,7 @@ ACCURACY_PART = T.StructType([T.StructField("country", T.StringType()),
 
 
 def stream_prediction_accuracy(records: DataFrame, lookup: DataFrame, sink: str,
-                               checkpoint: str) -> None:
+                               checkpoint: str, state_horizon: str | None = None) -> None:
     """Per-country accuracy counts of each micro-batch's first deliveries."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = (batch.select("record_id", F.col("p_first").alias("first_name"),
@@ -150,7 +161,7 @@ def stream_prediction_accuracy(records: DataFrame, lookup: DataFrame, sink: str,
             count_where(same_label("gender", "predicted_gender")).alias("correct_predictions")),
             sink, epoch_id)
 
-    stream = distinct_record_stream(records)
+    stream = distinct_record_stream(records, state_horizon)
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
 
