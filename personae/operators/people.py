@@ -28,27 +28,63 @@ def latest_record_per_email(records: DataFrame) -> DataFrame:
                     F.col("l.fetched_at").alias("fetched_at"), "versions_seen"))
 
 
-def people_change_history(records: DataFrame) -> DataFrame:
+def people_change_history(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Versions of each person's address and numbers, keyed by normalised e-mail.
 
     A version starts at a person's first record and wherever the tracked
-    values differ from the previous record's (NULL equal to NULL).  One
-    window pass per e-mail finds the change points and the next change's
-    time; only change points are kept.
+    values differ from the previous record's (NULL equal to NULL).
+
+    The records are range-partitioned by (e-mail, fetched_at, record_id), so
+    an e-mail with very many records is cut into consecutive slices held by
+    different tasks; each slice is scanned on its own and the slices are
+    stitched together through per-slice summaries.  The only cross-slice
+    facts are the last row of each partition (one row per partition) and
+    per-(slice, e-mail) start counts, so no task ever holds a whole e-mail.
     """
-    flat = flat_with_times(records).where(F.col("email_key").isNotNull())
-    order = Window.partitionBy("email_key").orderBy("fetched_at", "record_id")
+    spark = records.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flat = (flat_with_times(records).where(F.col("email_key").isNotNull())
+            .select("email_key", "fetched_at", "record_id", *TRACKED))
+    # Staged so that every later step sees the same partition numbers.
+    ranged = stage(flat.repartitionByRange(n, "email_key", "fetched_at", "record_id")
+                   .withColumn("pid", F.spark_partition_id()), "history-ranged")
     tracked = F.struct(*TRACKED)
-    starts = F.lag(tracked).over(order)
-    marked = flat.withColumn("is_start", starts.isNull() | ~starts.eqNullSafe(tracked))
-    following = order.rowsBetween(1, Window.unboundedFollowing)
-    versions = (marked
-                .withColumn("version", F.sum(F.col("is_start").cast("int"))
-                            .over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-                .withColumn("valid_to", F.min(F.when(F.col("is_start"), F.col("fetched_at"))).over(following))
-                .where("is_start"))
-    return versions.select(F.col("email_key").alias("email"), "version",
-                           F.col("fetched_at").alias("valid_from"), "valid_to", "record_id", *TRACKED)
+
+    last_rows = (ranged.groupBy("pid")
+                 .agg(F.max(F.struct("email_key", "fetched_at", "record_id", tracked.alias("t"))).alias("b")))
+    previous = (last_rows.withColumn("p", F.lag("b").over(Window.orderBy("pid")))
+                .select("pid", F.col("p.email_key").alias("prev_email"), F.col("p.t").alias("prev_t")))
+
+    in_slice = Window.partitionBy("pid", "email_key").orderBy("fetched_at", "record_id")
+    rows = (ranged.withColumn("t", tracked)
+            .withColumn("lag_t", F.lag("t").over(in_slice))
+            .withColumn("rn", F.row_number().over(in_slice))
+            .join(F.broadcast(previous), "pid", "left"))
+    continued = F.coalesce(F.col("prev_email") == F.col("email_key"), F.lit(False))
+    before = F.when(F.col("rn") > 1, F.col("lag_t")).when(continued, F.col("prev_t"))
+    has_before = (F.col("rn") > 1) | continued
+    marked = rows.withColumn("is_start", ~has_before | ~before.eqNullSafe(F.col("t")))
+
+    marked = (marked
+              .withColumn("v_in", F.sum(F.col("is_start").cast("int"))
+                          .over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("next_in", F.min(F.when(F.col("is_start"), F.col("fetched_at")))
+                          .over(in_slice.rowsBetween(1, Window.unboundedFollowing))))
+    per_slice = (marked.groupBy("pid", "email_key")
+                 .agg(F.sum(F.col("is_start").cast("int")).alias("starts"),
+                      F.min(F.when(F.col("is_start"), F.col("fetched_at"))).alias("first_start")))
+    across = Window.partitionBy("email_key").orderBy("pid")
+    per_slice = (per_slice
+                 .withColumn("offset", F.coalesce(F.sum("starts").over(
+                     across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                 .withColumn("later_start", F.min("first_start").over(
+                     across.rowsBetween(1, Window.unboundedFollowing))))
+    return (marked.where("is_start").join(per_slice, ["pid", "email_key"])
+            .select(F.col("email_key").alias("email"),
+                    (F.col("offset") + F.col("v_in")).cast("int").alias("version"),
+                    F.col("fetched_at").alias("valid_from"),
+                    F.coalesce("next_in", "later_start").alias("valid_to"),
+                    "record_id", *TRACKED))
 
 
 def people_new_vs_published(records: DataFrame, users: DataFrame) -> DataFrame:

@@ -112,3 +112,39 @@ def test_new_vs_published(spark, small_dir):
     out = people.people_new_vs_published(tables.read_records(spark, small_dir), tables.read_users(spark, small_dir))
     rows = out.collect()
     assert all(r.people == r.already_published + r.new_people for r in rows)
+
+
+def brute_history(flat):
+    """Versions per e-mail by a plain Python scan over the sorted rows."""
+    out = []
+    flat = flat.sort_values(["email_key", "fetched_at", "record_id"])
+    for key, g in flat.groupby("email_key", sort=False):
+        prev, version, starts = None, 0, []
+        for r in g.itertuples():
+            cur = tuple(None if pd.isna(getattr(r, c)) else getattr(r, c) for c in people.TRACKED)
+            if prev is None or cur != prev:
+                version += 1
+                starts.append((key, version, naive(r.fetched_at), r.record_id))
+            prev = cur
+        for i, (k, v, t, rid) in enumerate(starts):
+            out.append((k, v, rid, t, starts[i + 1][2] if i + 1 < len(starts) else None))
+    return sorted(out, key=str)
+
+
+def test_change_history_with_one_hot_email(spark):
+    # 240 records of one person (moving every 7th record, NULL cell every 5th), plus 20 others.
+    items = []
+    for i in range(1, 241):
+        p = person(email="hot@x.test")
+        p["location"]["city"] = f"town{i // 7}"
+        p["cell"] = None if i % 5 == 0 else "555"
+        items.append((i, i, p))
+    items += [(1000 + i, i, person(email=f"p{i % 4}@x.test")) for i in range(20)]
+    recs = records_frame(spark, items)
+    from pyspark.sql import functions as F
+    recs = recs.withColumn("fetched_at", F.col("fetched_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("seq")))
+    expected = brute_history(people.flat_with_times(recs).where("email is not null").toPandas())
+    for parts in (3, 8):
+        got = sorted(((r.email, r.version, r.record_id, naive(r.valid_from), naive(r.valid_to))
+                      for r in people.people_change_history(recs, partitions=parts).collect()), key=str)
+        assert got == expected
