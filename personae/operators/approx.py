@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from personae.sources.storage import stage
+
 # Relative standard deviation asked of HyperLogLog++: 1% keeps every estimate
 # well inside a 5% band (and far inside 15%) at negligible memory per group.
 DISTINCT_RSD = 0.01
@@ -42,14 +44,14 @@ def approx_age_quantiles_by_country(users: DataFrame) -> DataFrame:
 def approx_top_first_names(users: DataFrame, min_share: float = 0.01) -> DataFrame:
     """First names carried by at least ``min_share`` of the named rows.
 
-    Counting is exact and map-side combined: each task ships one row per
-    name it saw, so the shuffle is bounded by distinct names, and the counts
-    are within any error bound.
+    One pass over the table: counting is exact and map-side combined (each
+    task ships one row per name it saw), the per-name counts are staged, and
+    the total is summed from them, so the counts are within any error bound.
     """
-    named = users.select("first_name").where(F.col("first_name").isNotNull())
-    total = named.count()
-    return (named.groupBy("first_name").agg(F.count(F.lit(1)).alias("people"))
-            .where(F.col("people") >= F.lit(total * min_share)))
+    counts = stage(users.where(F.col("first_name").isNotNull())
+                   .groupBy("first_name").agg(F.count(F.lit(1)).alias("people")), "first-name-counts")
+    total = counts.agg(F.sum("people")).first()[0] or 0
+    return counts.where(F.col("people") >= F.lit(total * min_share))
 
 
 def approx_distinct_name_pairs(names: DataFrame, rsd: float = 0.005) -> DataFrame:

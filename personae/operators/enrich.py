@@ -90,7 +90,7 @@ def with_pair_status(records: DataFrame, status: DataFrame) -> DataFrame:
 
 def record_names(records: DataFrame) -> DataFrame:
     """Distinct records with their exact name pair (and batch)."""
-    return distinct_record_leaves(records).select(
+    return distinct_record_leaves(records, ["p_first", "p_last"]).select(
         "record_id", "batch_id", "fetched_at",
         F.col("p_first").alias("first_name"), F.col("p_last").alias("last_name"))
 

@@ -104,7 +104,7 @@ def people_new_vs_published(records: DataFrame, users: DataFrame) -> DataFrame:
 
 def identity_edges(records: DataFrame) -> DataFrame:
     """(record_id, key) for every non-empty e-mail, phone and cell a record carries."""
-    lv = distinct_record_leaves(records)
+    lv = distinct_record_leaves(records, ["p_email", "p_phone", "p_cell"])
     email = normalise_email("p_email")
     keys = F.array(
         F.when(email != "", F.concat(F.lit("e:"), email)),

@@ -10,7 +10,7 @@ from personae.sources.records import distinct_record_leaves, first_delivery
 
 def untidy_text_fields(records: DataFrame) -> DataFrame:
     """Records whose names carry edge white space or whose e-mail has it or upper case."""
-    lv = distinct_record_leaves(records)
+    lv = distinct_record_leaves(records, ["p_first", "p_last", "p_email"])
     first, last, email = F.col("p_first"), F.col("p_last"), F.col("p_email")
     flags = F.array_compact(F.array(
         F.when(first != strip_space(first), F.lit("first_name")),
@@ -32,7 +32,7 @@ def implied_age(birth: str, on: str):
 
 def age_birth_date_mismatch(records: DataFrame) -> DataFrame:
     """Records whose stated age differs from the age implied by birth date and fetch time."""
-    lv = distinct_record_leaves(records).select(
+    lv = distinct_record_leaves(records, ["p_dob_date", "p_dob_age"]).select(
         "record_id", birth_date_from_text("p_dob_date").alias("birth_date"), "fetched_at",
         F.col("p_dob_age").alias("stated_age"),
         utc_date("fetched_at").alias("fetch_day"))

@@ -73,10 +73,8 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
-    path = tempfile.mkdtemp(prefix="personae-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="personae-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, data_dir: str) -> str:

@@ -16,13 +16,16 @@ from personae.functions.columns import birth_date_from_text, format_address
 RECORD_KEYS = ["record_id", "batch_id", "seq", "fetched_at", "arrived_at"]
 
 
-def person_leaves(df: DataFrame, struct_col: str = "user", keep: list[str] | None = None) -> DataFrame:
-    """The 18 required person paths of ``struct_col`` as flat leaf columns.
+def person_leaves(df: DataFrame, struct_col: str = "user", keep: list[str] | None = None,
+                  leaves: list[str] | None = None) -> DataFrame:
+    """Required person paths of ``struct_col`` as flat leaf columns (all 18, or ``leaves``).
 
     A leaf is NULL when it or any parent struct is NULL.
     """
-    leaves = [F.col(f"{struct_col}.{path}").alias(leaf) for path, leaf in schemas.REQUIRED_PATHS]
-    return df.select(*(keep or []), *leaves)
+    wanted = set(leaves or schemas.LEAF_COLUMNS)
+    cols = [F.col(f"{struct_col}.{path}").alias(leaf) for path, leaf in schemas.REQUIRED_PATHS
+            if leaf in wanted]
+    return df.select(*(keep or []), *cols)
 
 
 def person_columns() -> list[Column]:
@@ -59,9 +62,12 @@ def first_delivery() -> Column:
     return F.struct("arrived_at", "batch_id", "seq")
 
 
-def distinct_record_leaves(records: DataFrame) -> DataFrame:
-    """One row per record_id (its first delivery) with the leaf columns."""
-    lv = person_leaves(records, keep=RECORD_KEYS)
+def distinct_record_leaves(records: DataFrame, leaves: list[str] | None = None) -> DataFrame:
+    """One row per record_id (its first delivery) with the leaf columns (all, or ``leaves``).
+
+    Only the requested leaves are read and carried through the shuffle.
+    """
+    lv = person_leaves(records, keep=RECORD_KEYS, leaves=leaves)
     rest = [c for c in lv.columns if c != "record_id"]
     return (lv.groupBy("record_id")
             .agg(F.min_by(F.struct(*rest), first_delivery()).alias("r"))
@@ -82,6 +88,6 @@ def find_missing_fields(records: DataFrame) -> DataFrame:
 
 def find_bad_birth_dates(records: DataFrame) -> DataFrame:
     """Records whose birth timestamp text is present but not a valid date."""
-    return (distinct_record_leaves(records)
+    return (distinct_record_leaves(records, ["p_dob_date"])
             .where(bad_birth_date())
             .select("record_id", F.col("p_dob_date").alias("dob_date")))
