@@ -303,6 +303,10 @@ def append_batch_history(spark, data_dir):
                                       f"{ws}/batch_history", f"{ws}/batch_quarantine")
 
 
+def quarantine_by_reason(spark, data_dir):
+    return loads.quarantine_by_reason(_records(spark, data_dir), tables.read_name_responses(spark, data_dir))
+
+
 def upsert_people_by_email(spark, data_dir):
     table = published_table(_users(spark, data_dir).sparkSession, data_dir)
     lookup = enrich.build_prediction_lookup(tables.read_name_responses(spark, data_dir))

@@ -128,6 +128,23 @@ def append_batch_history(records: DataFrame, responses: DataFrame, history_path:
         "reasons")
 
 
+def quarantine_by_reason(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per load run and failed check, the distinct records a load would reject.
+
+    A record failing several checks is counted under each of them; runs and
+    checks without failures are absent.
+    """
+    status = pair_status(responses)
+    checked = checked_rows(distinct_record_leaves(records), status, ["record_id", "batch_id"])
+    reasons = F.array_compact(F.array(
+        F.when(F.col("has_missing"), F.lit(CHECK_NAMES[0])),
+        F.when(F.col("bad_birth_date"), F.lit(CHECK_NAMES[1])),
+        F.when(~F.col("has_prediction"), F.lit(CHECK_NAMES[2])),
+        F.when(F.col("conflicted"), F.lit(CHECK_NAMES[3]))))
+    return (checked.select("batch_id", F.explode(reasons).alias("reason"))
+            .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
 def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFrame,
                            table: str, root: str) -> DataFrame:
     """Merge the newest landed version of each person (by normalised e-mail) into the table.
