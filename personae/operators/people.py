@@ -114,7 +114,7 @@ def identity_edges(records: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Smallest node id of each node's component in the node-key graph.
 
     Min-label propagation through the keys, with a pointer-jumping step each
@@ -146,7 +146,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
 def link_person_identities(records: DataFrame) -> DataFrame:
     """Group records sharing an e-mail, phone or cell, transitively."""
     nodes = records.select("record_id").distinct()
-    labels = connected_components(nodes, identity_edges(records))
+    # Staged once: every propagation round re-reads the edges.
+    labels = connected_components(nodes, stage(identity_edges(records), "identity-edges"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("record_id", F.col("label").alias("person_key"), "group_size"))
