@@ -109,20 +109,20 @@ def append_batch_history(records: DataFrame, responses: DataFrame, history_path:
         F.max(F.col("conflicted").cast("int")).alias("c3"))
     reasons = F.array_compact(F.array(*[F.when(F.col(f"c{i}") == 1, F.lit(n))
                                         for i, n in enumerate(CHECK_NAMES)]))
-    verdict = stage(per_batch.select("batch_id", "records", reasons.alias("reasons")), "batch-verdict")
+    per_run = stage(per_batch.select("batch_id", "records", reasons.alias("reasons")), "batch-checks")
 
-    passing = verdict.where(F.size("reasons") == 0).select("batch_id")
+    passing = per_run.where(F.size("reasons") == 0).select("batch_id")
     if exists(spark, history_path):
         done = spark.read.parquet(history_path).select("batch_id").distinct()
         passing = passing.join(done, "batch_id", "left_anti")
     (checked.join(passing, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(history_path))
-    (verdict.where(F.size("reasons") > 0)
+    (per_run.where(F.size("reasons") > 0)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))
     ok = F.size("reasons") == 0
-    return verdict.select(
+    return per_run.select(
         "batch_id", F.when(ok, "appended").otherwise("rejected").alias("outcome"),
         F.when(ok, F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("rows_appended"),
         "reasons")

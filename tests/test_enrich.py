@@ -10,6 +10,7 @@ def responses(spark, items):
     return spark.createDataFrame(response_rows(items), schemas.NAME_RESPONSES)
 
 
+# Made-up service answers, including failed requests and a deliberately truncated body.
 ITEMS = [
     ("Ana", "Ames", 429, "Too Many Requests"),
     ("Ana", "Ames", 200, answer("Ana", "Ames")),

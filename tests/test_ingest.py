@@ -54,6 +54,7 @@ def test_wrong_type_becomes_null_and_missing(spark):
 
 
 def test_bad_payload_reasons(spark):
+    # Made-up failed and corrupted response bodies (error page, truncated JSON, no results).
     bodies = [body(person()), "<html>busy</html>", '{"results": [{"name"', None, '{"error": "x"}',
               '{"results": null}', '{"results": "x"}', body()]
     status = [200, 503, 200, 200, 200, 200, 200, 200]

@@ -42,6 +42,7 @@ def table_rows(spark, table):
     return sorted(map(tuple, spark.table(table).collect()), key=str)
 
 
+# Made-up failing inputs: error statuses, a truncated body, missing fields and bad answers.
 FAILURES = [
     ("bad status", [body(person())], GOOD_ANSWERS, 503, "bad_payloads"),
     ("unreadable", ['{"results": [', body(person())], GOOD_ANSWERS, 200, "bad_payloads"),
