@@ -111,19 +111,30 @@ HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 
 def stream_hourly_record_counts(records: DataFrame, sink: str, checkpoint: str,
-                                grace: str = "24 hours") -> None:
+                                grace_hours: int = 24, bounded_state: bool = False) -> None:
     """Records per UTC fetch hour and country, each record once by its first arrival.
 
-    A delivery landing more than ``grace`` after its hour ends is dropped
-    before de-duplication.  Later copies land later still, so a record is
-    counted exactly when its first delivery is in time, whichever copy the
-    de-duplication happens to keep.
+    A delivery landing more than ``grace_hours`` after its hour ends is
+    dropped before de-duplication.  Later copies land later still, so a
+    record is counted exactly when its first delivery is in time, whichever
+    copy the de-duplication happens to keep.
+
+    With ``bounded_state`` the de-duplication runs within a watermark on the
+    fetch time, ``grace_hours`` + 1 behind the newest fetch seen: once a
+    record fetched later than that has landed, any further copy of an older
+    record would land past its grace too, so its state can go.  This relies
+    on records landing after they were fetched; without it every record_id
+    stays in the state.
     """
     hours = (records.select("record_id", "fetched_at", "arrived_at",
                             F.col("user.location.country").alias("country"))
              .withColumn("w", F.window("fetched_at", "1 hour"))
-             .where(F.col("arrived_at") <= F.col("w.end") + F.expr(f"INTERVAL {grace}"))
-             .dropDuplicates(["record_id"]))
+             .where(F.col("arrived_at") <= F.col("w.end") + F.make_dt_interval(hours=F.lit(grace_hours))))
+    if bounded_state:
+        hours = (hours.withWatermark("fetched_at", f"{grace_hours + 1} hours")
+                 .dropDuplicatesWithinWatermark(["record_id"]))
+    else:
+        hours = hours.dropDuplicates(["record_id"])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.groupBy(F.col("w.start").alias("window_start"),

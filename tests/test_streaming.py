@@ -102,3 +102,13 @@ def test_hourly_counts_match_brute_force(spark, small_dir):
     exp = {(k[0].to_pydatetime().replace(tzinfo=None), None if k[1] != k[1] else k[1]): v
            for k, v in expected.items()}
     assert got == exp
+
+
+def test_bounded_hourly_state_gives_the_same_counts(spark, small_dir, scratch_dir):
+    stream = S.read_stream(spark, tables.stream_path(small_dir, "person_records"), schemas.RECORDS)
+    S.stream_hourly_record_counts(stream, f"{scratch_dir}/a", f"{scratch_dir}/ca")
+    stream = S.read_stream(spark, tables.stream_path(small_dir, "person_records"), schemas.RECORDS)
+    S.stream_hourly_record_counts(stream, f"{scratch_dir}/b", f"{scratch_dir}/cb", bounded_state=True)
+    ok, msg = same_rows(spark_rows(S.hourly_counts_result(spark, f"{scratch_dir}/a")),
+                        spark_rows(S.hourly_counts_result(spark, f"{scratch_dir}/b")))
+    assert ok, msg
