@@ -19,6 +19,7 @@ from personae.operators.enrich import ANSWER, PAIR, usable_responses
 from personae.plans.loads import CHECK_NAMES, checked_rows
 from personae.sources.payloads import find_bad_payloads, read_person_batches
 from personae.sources.records import RECORD_KEYS, person_leaves
+from personae.sources.storage import exists, stage
 from personae.streaming.sinks import batch_writer, read_epochs, run_until_caught_up, write_epoch
 
 USERS_WITH_ID = T.StructType([T.StructField("record_id", T.LongType()), *schemas.USERS.fields])
@@ -206,18 +207,43 @@ def _newest_per_pair(df: DataFrame) -> DataFrame:
                     F.col("n.requested_at").alias("requested_at")))
 
 
-def stream_prediction_lookup(responses: DataFrame, sink: str, checkpoint: str) -> None:
-    """Upsert the newest usable answer per name pair as responses arrive.
+def stream_prediction_lookup(responses: DataFrame, table: str, checkpoint: str,
+                             buckets: int = 64) -> None:
+    """Upsert the newest usable answer per name pair into ``table`` as responses arrive.
 
-    Each micro-batch writes its newest answer per pair; readers keep, per
-    pair, the newest over all epochs, so the result does not depend on the
-    order in which responses arrive.
+    The table is partitioned into ``buckets`` hash buckets of the pair.  Each
+    micro-batch reads only the buckets its pairs fall in, keeps the newest
+    answer per pair (latest requested_at, then highest response_id) over the
+    stored and the new rows, and overwrites just those buckets.  Keeping the
+    newest is idempotent, so a replayed or half-written micro-batch leaves
+    the same table, whatever order responses arrive in.
     """
+    spark = responses.sparkSession
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(_newest_per_pair(usable_responses(batch)), sink, epoch_id)
+        newest = _newest_per_pair(usable_responses(batch)).withColumn("bucket", _bucket(buckets))
+        touched = stage(newest, "lookup-increment")
+        if exists(spark, table):
+            stored = (spark.read.schema(LATEST_BUCKETED).parquet(table)
+                      .join(touched.select("bucket").distinct(), "bucket", "left_semi"))
+            touched = touched.unionByName(stored)
+        merged = stage(_newest_per_pair(touched.drop("bucket")).withColumn("bucket", _bucket(buckets)),
+                       "lookup-merged")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
     run_until_caught_up(responses.writeStream.foreachBatch(process), checkpoint)
 
 
-def prediction_lookup_result(spark: SparkSession, sink: str) -> DataFrame:
-    return _newest_per_pair(read_epochs(spark, sink, LATEST).drop("epoch"))
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")
+
+
+LATEST_BUCKETED = T.StructType([*LATEST.fields, T.StructField("bucket", T.IntegerType())])
+
+
+def prediction_lookup_result(spark: SparkSession, table: str) -> DataFrame:
+    """The upserted lookup table: one row per name pair."""
+    if not exists(spark, table):
+        return spark.createDataFrame([], LATEST)
+    return spark.read.schema(LATEST_BUCKETED).parquet(table).drop("bucket")

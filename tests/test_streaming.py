@@ -112,3 +112,20 @@ def test_bounded_hourly_state_gives_the_same_counts(spark, small_dir, scratch_di
     ok, msg = same_rows(spark_rows(S.hourly_counts_result(spark, f"{scratch_dir}/a")),
                         spark_rows(S.hourly_counts_result(spark, f"{scratch_dir}/b")))
     assert ok, msg
+
+
+def test_lookup_upsert_survives_replay_and_any_order(spark, small_dir, scratch_dir):
+    responses = tables.read_name_responses(spark, small_dir)
+    # Newest answers land first, so later micro-batches bring older ones.
+    ordered = responses.orderBy(F.desc("requested_at"))
+    land_in_parts(spark, ordered, f"{scratch_dir}/landing", 4)
+    table, ckpt = f"{scratch_dir}/lookup", f"{scratch_dir}/ckpt"
+    stream = S.read_stream(spark, f"{scratch_dir}/landing", schemas.NAME_RESPONSES, max_files_per_trigger=1)
+    S.stream_prediction_lookup(stream, table, ckpt, buckets=4)
+    replay_last_epoch(ckpt)
+    stream = S.read_stream(spark, f"{scratch_dir}/landing", schemas.NAME_RESPONSES, max_files_per_trigger=1)
+    S.stream_prediction_lookup(stream, table, ckpt, buckets=4)
+    got = S.prediction_lookup_result(spark, table)
+    assert got.count() == got.select("first_name", "last_name").distinct().count()
+    ok, msg = same_rows(spark_rows(got), spark_rows(jobs.latest_prediction_per_name(spark, small_dir)))
+    assert ok, msg
