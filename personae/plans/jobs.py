@@ -94,7 +94,7 @@ def first_name_diversity_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five report statements run as SQL text on the published table."""
-    _users(spark, data_dir)
+    apply_defaults(spark)
     results = report_sql.run_report_sql(spark, published_table(spark, data_dir))
     return report_sql.reports_as_rows(results)
 
@@ -285,16 +285,16 @@ def batch_load_metrics(spark, data_dir):
 # --- loads -------------------------------------------------------------------------------
 
 def load_users(spark, data_dir):
-    table = published_table(_payloads(spark, data_dir).sparkSession, data_dir)
+    apply_defaults(spark)
     return loads.load_users(tables.read_payloads(spark, data_dir), tables.read_name_responses(spark, data_dir),
-                            table, f"{workspace(spark, data_dir)}/tables")
+                            published_table(spark, data_dir), f"{workspace(spark, data_dir)}/tables")
 
 
 def load_users_from_records(spark, data_dir):
-    table = published_table(_records(spark, data_dir).sparkSession, data_dir)
+    apply_defaults(spark)
     return loads.load_users_from_records(tables.read_records(spark, data_dir),
                                          tables.read_name_responses(spark, data_dir),
-                                         table, f"{workspace(spark, data_dir)}/tables")
+                                         published_table(spark, data_dir), f"{workspace(spark, data_dir)}/tables")
 
 
 def append_batch_history(spark, data_dir):
@@ -308,7 +308,8 @@ def quarantine_by_reason(spark, data_dir):
 
 
 def upsert_people_by_email(spark, data_dir):
-    table = published_table(_users(spark, data_dir).sparkSession, data_dir)
+    apply_defaults(spark)
+    table = published_table(spark, data_dir)
     lookup = enrich.build_prediction_lookup(tables.read_name_responses(spark, data_dir))
     return loads.upsert_people_by_email(spark.table(table), tables.read_records(spark, data_dir), lookup,
                                         table, f"{workspace(spark, data_dir)}/tables")
