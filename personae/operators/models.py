@@ -82,17 +82,24 @@ def train_gender_from_name(records: DataFrame) -> DataFrame:
                          F.col("p").cast("double").alias("probability_female"))
 
 
+AGE_SHRINK = 3.0
+
+
 def predict_age_from_name(records: DataFrame) -> DataFrame:
-    """Predict age as the mean training age at the first back-off level of the first name."""
+    """Predict age as the (shrunk) mean training age at the first back-off level of the first name."""
     rows = (labelled_rows(records)
             .where(F.col("first_name").isNotNull() & F.col("age").isNotNull())
             .select("record_id", "first_name", F.col("age").cast("double").alias("y")))
     rows = _with_level_keys(rows, "first_name")
     train, test = rows.where(~is_test_row()), rows.where(is_test_row())
+    mean = train.agg(F.avg("y")).first()[0]
+    prior = float(mean) if mean is not None else 0.0
+    # Each name's mean is pulled toward the overall mean by AGE_SHRINK
+    # pseudo-rows, which damps names seen only a few times.
     tables = {lvl: train.groupBy(F.col(f"k_{lvl}").alias("key"))
-              .agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("m"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
+              .withColumn("m", (F.col("s") + F.lit(AGE_SHRINK * prior)) / (F.col("n") + F.lit(AGE_SHRINK)))
               for lvl, _, _ in LEVELS}
-    mean = train.agg(F.avg("y")).first()[0]
     scored = _backoff(test, tables, ["m"], {"m": F.lit(float(mean) if mean is not None else None)})
     return scored.select("record_id", F.col("m").cast("double").alias("predicted_age"))
 
