@@ -15,4 +15,4 @@ WITH recs AS (
             AS BIGINT) AS implied_age
   FROM dated WHERE stated_age IS NOT NULL AND birth_date IS NOT NULL
 )
-SELECT record_id, birth_date, fetched_at, stated_age, implied_age FROM aged WHERE stated_age <> implied_age
+SELECT record_id, birth_date, timezone('UTC', fetched_at) AS fetched_at, stated_age, implied_age FROM aged WHERE stated_age <> implied_age

@@ -12,7 +12,7 @@ WITH usable AS (
     AND list_contains(json_keys(body), 'probabilityCalibrated')
 )
 SELECT first_name, last_name, predicted_gender, predicted_gender_score,
-       predicted_gender_probabilityCalibrated, response_id, requested_at
+       predicted_gender_probabilityCalibrated, response_id, timezone('UTC', requested_at) AS requested_at
 FROM usable
 QUALIFY row_number() OVER (PARTITION BY first_name, last_name
                            ORDER BY requested_at DESC, response_id DESC) = 1

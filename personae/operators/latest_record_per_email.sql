@@ -6,6 +6,6 @@ WITH recs AS (
   SELECT record_id, fetched_at, lower(regexp_replace("user".email, '^\s+|\s+$', '', 'g')) AS email
   FROM recs WHERE "user".email IS NOT NULL
 )
-SELECT email, arg_max(record_id, (fetched_at, record_id)) AS record_id, max(fetched_at) AS fetched_at,
+SELECT email, arg_max(record_id, (fetched_at, record_id)) AS record_id, timezone('UTC', max(fetched_at)) AS fetched_at,
        COUNT(*) AS versions_seen
 FROM keyed GROUP BY email

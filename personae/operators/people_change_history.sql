@@ -18,7 +18,7 @@ WITH recs AS (
                                                       ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
   FROM marked
 )
-SELECT email, version, fetched_at AS valid_from,
-       lead(fetched_at) OVER (PARTITION BY email ORDER BY version) AS valid_to,
+SELECT email, version, timezone('UTC', fetched_at) AS valid_from,
+       timezone('UTC', lead(fetched_at) OVER (PARTITION BY email ORDER BY version)) AS valid_to,
        record_id, address, city, state, country, postcode, phone, cell
 FROM starts WHERE is_start
