@@ -69,8 +69,8 @@ def find_prediction_conflicts(responses: DataFrame) -> DataFrame:
             .select(*PAIR, F.col("answers").cast("bigint").alias("answers")))
 
 
-def pair_status(responses: DataFrame) -> DataFrame:
-    """Per answered pair: the answer (if unique) and flags, staged once.
+def pair_status(responses: DataFrame, folder: str | None = None) -> DataFrame:
+    """Per answered pair: the answer (if unique) and flags, staged once (in ``folder``).
 
     ``has_prediction`` marks lookup pairs, ``conflicted`` disagreeing pairs.
     """
@@ -78,7 +78,7 @@ def pair_status(responses: DataFrame) -> DataFrame:
         *PAIR, *ANSWER,
         (F.col("answers") == 1).alias("has_prediction"),
         (F.col("answers") >= 2).alias("conflicted"))
-    return stage(table, "pair-status")
+    return stage(table, "pair-status", folder)
 
 
 def with_pair_status(records: DataFrame, status: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from personae import schemas
 from personae.functions.columns import count_where, normalise_email
 from personae.operators.enrich import ANSWER, PAIR, pair_status, with_pair_status
+from personae.session import fresh_name, shared_dir
 from personae.sources import table_store
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
 from personae.sources.records import (bad_birth_date, distinct_record_leaves, missing_paths,
                                       person_columns)
-from personae.sources.storage import exists, stage
+from personae.sources.storage import delete_own, exists, stage
 
 SUMMARY = ("outcome string, records_fetched bigint, records_enriched bigint, rows_saved bigint, "
            "columns_saved bigint, bad_payloads bigint, records_missing_fields bigint, "
@@ -64,25 +65,41 @@ def _publish_checked(spark: SparkSession, staged: DataFrame, bad_payloads: int,
     return _summary(spark, "published", c, c["fetched"])
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/personae/staging/{fresh_name(name)}"
+
+
 def load_users(payloads: DataFrame, responses: DataFrame, table: str, root: str) -> DataFrame:
-    """Load every saved person payload into ``table``, all or nothing; return the summary."""
+    """Load every saved person payload into ``table``, all or nothing; return the summary.
+
+    Intermediate tables go to a folder of this run, removed once the summary
+    is known (the published version lives under ``root``).
+    """
     spark = payloads.sparkSession
-    classified = stage(classify_payloads(payloads), "classified-payloads")
-    bad_payloads = classified.where(F.col("reason").isNotNull()).count()
-    status = pair_status(responses)
-    leaves = element_leaves(payload_elements(classified)).withColumnRenamed("position", "pos")
-    staged = stage(checked_rows(leaves, status, ["payload_id", "pos"]), "load-users")
-    return _publish_checked(spark, staged, bad_payloads, table, root)
+    run = _run_folder(spark, "load-users")
+    try:
+        classified = stage(classify_payloads(payloads), "classified-payloads", run)
+        bad_payloads = classified.where(F.col("reason").isNotNull()).count()
+        status = pair_status(responses, run)
+        leaves = element_leaves(payload_elements(classified)).withColumnRenamed("position", "pos")
+        staged = stage(checked_rows(leaves, status, ["payload_id", "pos"]), "checked", run)
+        return _publish_checked(spark, staged, bad_payloads, table, root)
+    finally:
+        delete_own(spark, run)
 
 
 def load_users_from_records(records: DataFrame, responses: DataFrame, table: str,
                             root: str) -> DataFrame:
     """Load the distinct landed records into ``table``, all or nothing; return the summary."""
     spark = records.sparkSession
-    status = pair_status(responses)
-    staged = stage(checked_rows(distinct_record_leaves(records), status, ["record_id"]),
-                   "load-records")
-    return _publish_checked(spark, staged, 0, table, root)
+    run = _run_folder(spark, "load-records")
+    try:
+        status = pair_status(responses, run)
+        staged = stage(checked_rows(distinct_record_leaves(records), status, ["record_id"]),
+                       "checked", run)
+        return _publish_checked(spark, staged, 0, table, root)
+    finally:
+        delete_own(spark, run)
 
 
 HISTORY_COLUMNS = ["batch_id", "record_id", *schemas.USER_COLUMNS]
@@ -98,29 +115,34 @@ def append_batch_history(records: DataFrame, responses: DataFrame, history_path:
     replaces rather than duplicates; runs already in the history are skipped.
     """
     spark = records.sparkSession
-    status = pair_status(responses)
-    checked = stage(checked_rows(distinct_record_leaves(records), status, ["record_id", "batch_id"]),
-                    "batch-history")
-    per_batch = checked.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.max(F.col("has_missing").cast("int")).alias("c0"),
-        F.max(F.col("bad_birth_date").cast("int")).alias("c1"),
-        F.max((~F.col("has_prediction")).cast("int")).alias("c2"),
-        F.max(F.col("conflicted").cast("int")).alias("c3"))
-    reasons = F.array_compact(F.array(*[F.when(F.col(f"c{i}") == 1, F.lit(n))
-                                        for i, n in enumerate(CHECK_NAMES)]))
-    per_run = stage(per_batch.select("batch_id", "records", reasons.alias("reasons")), "batch-checks")
-
-    passing = per_run.where(F.size("reasons") == 0).select("batch_id")
-    if exists(spark, history_path):
-        done = spark.read.parquet(history_path).select("batch_id").distinct()
-        passing = passing.join(done, "batch_id", "left_anti")
-    (checked.join(passing, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(history_path))
-    (per_run.where(F.size("reasons") > 0)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(quarantine_path))
+    run = _run_folder(spark, "batch-history")
+    try:
+        status = pair_status(responses, run)
+        checked = stage(checked_rows(distinct_record_leaves(records), status, ["record_id", "batch_id"]),
+                        "checked", run)
+        per_batch = checked.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.max(F.col("has_missing").cast("int")).alias("c0"),
+            F.max(F.col("bad_birth_date").cast("int")).alias("c1"),
+            F.max((~F.col("has_prediction")).cast("int")).alias("c2"),
+            F.max(F.col("conflicted").cast("int")).alias("c3"))
+        reasons = F.array_compact(F.array(*[F.when(F.col(f"c{i}") == 1, F.lit(n))
+                                            for i, n in enumerate(CHECK_NAMES)]))
+        # One row per run, kept beyond this call because the result reads it.
+        per_run = stage(per_batch.select("batch_id", "records", reasons.alias("reasons")), "batch-checks")
+
+        passing = per_run.where(F.size("reasons") == 0).select("batch_id")
+        if exists(spark, history_path):
+            done = spark.read.parquet(history_path).select("batch_id").distinct()
+            passing = passing.join(done, "batch_id", "left_anti")
+        (checked.join(passing, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(history_path))
+        (per_run.where(F.size("reasons") > 0)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(quarantine_path))
+    finally:
+        delete_own(spark, run)
     ok = F.size("reasons") == 0
     return per_run.select(
         "batch_id", F.when(ok, "appended").otherwise("rejected").alias("outcome"),
