@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from personae.functions.columns import normalise_email
+from personae.session import fresh_name, shared_dir
 from personae.sources.records import distinct_record_leaves, person_columns
-from personae.sources.storage import stage
+from personae.sources.storage import delete_own, stage, stage_at
 
 TRACKED = ["address", "city", "state", "country", "postcode", "phone", "cell"]
 
@@ -123,8 +124,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     lets a lost executor resume from the last round.  A hot key (shared by
     many nodes) is an aggregate over its edges, never a list of pairs.
     """
-    labels = stage(nodes.select("record_id", F.col("record_id").alias("label")), "cc-labels")
-    for _ in range(max_iterations):
+    spark = nodes.sparkSession
+    run = f"{shared_dir(spark)}/personae/staging/{fresh_name('identity-labels')}"
+    labels = stage_at(nodes.select("record_id", F.col("record_id").alias("label")), f"{run}/round-0")
+    total = _label_sum(labels)
+    for i in range(1, max_iterations + 1):
         key_min = (edges.join(labels, "record_id")
                    .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_min, "key")
@@ -134,20 +138,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         parent = hooked.select(F.col("record_id").alias("parent"), F.col("label").alias("grand"))
         jumped = (hooked.alias("h").join(parent.alias("p"), F.col("h.label") == F.col("p.parent"), "left")
                   .select("record_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        new_labels = stage(jumped, "cc-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "record_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        labels = stage_at(jumped, f"{run}/round-{i}")
+        delete_own(spark, f"{run}/round-{i - 1}")
+        # Labels only ever decrease, so an unchanged exact sum means no label changed.
+        new_total = _label_sum(labels)
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"identity linking did not converge in {max_iterations} rounds")
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def link_person_identities(records: DataFrame) -> DataFrame:
     """Group records sharing an e-mail, phone or cell, transitively."""
+    spark = records.sparkSession
     nodes = records.select("record_id").distinct()
     # Staged once: every propagation round re-reads the edges.
-    labels = connected_components(nodes, stage(identity_edges(records), "identity-edges"))
+    edges_path = f"{shared_dir(spark)}/personae/staging/{fresh_name('identity-edges')}"
+    try:
+        labels = connected_components(nodes, stage_at(identity_edges(records), edges_path))
+    finally:
+        delete_own(spark, edges_path)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("record_id", F.col("label").alias("person_key"), "group_size"))

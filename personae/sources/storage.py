@@ -25,6 +25,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def stage_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (a new folder) and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
@@ -32,8 +38,5 @@ def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     recomputing, or re-calling, everything upstream) and lets later steps
     reuse one materialisation.
     """
-    spark = df.sparkSession
-    base = folder or f"{shared_dir(spark)}/personae/staging"
-    path = f"{base}/{fresh_name(name)}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    base = folder or f"{shared_dir(df.sparkSession)}/personae/staging"
+    return stage_at(df, f"{base}/{fresh_name(name)}")
