@@ -45,10 +45,12 @@ PERSON = _struct(
     ("phone", S), ("cell", S), ("nat", S),
 )
 
-# Response envelope of the person source, read one level deep: each element
-# of ``results`` stays JSON text and is parsed on its own, so one odd element
-# cannot blank out its neighbours.
+# Response envelope of the person source, read two ways: typed in one pass
+# (the common case), or one level deep with each element of ``results`` kept
+# as JSON text and parsed on its own, so that one element that is not an
+# object cannot blank out its neighbours.
 ENVELOPE = _struct(("results", T.ArrayType(S)))
+TYPED_ENVELOPE = T.StructType([T.StructField("results", T.ArrayType(PERSON), True)])
 
 # Landed nested records (read schema: allow-listed person fields only).
 RECORDS = _struct(("record_id", L), ("batch_id", L), ("seq", I), ("fetched_at", TS),

@@ -15,17 +15,26 @@ from personae import schemas
 from personae.sources.records import person_columns, person_leaves
 
 
+def _typed_results() -> Column:
+    return F.from_json("body", schemas.TYPED_ENVELOPE).getField("results")
+
+
+def _text_results() -> Column:
+    return F.from_json("body", schemas.ENVELOPE).getField("results")
+
+
 def payload_reason() -> Column:
     """Why a payload would stop a load, or NULL for a good one.
 
     'status' for a failed request, 'unreadable' when the body is not a JSON
     object, 'no_results' when it has no ``results`` array.  First match wins.
+    A typed parse that fails only because an element is not an object still
+    leaves an array, so the one-level parse decides those few cases.
     """
     body = F.col("body")
-    parsed = F.from_json(body, schemas.ENVELOPE)
     return (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
             .when(body.isNull() | F.json_object_keys(body).isNull(), F.lit("unreadable"))
-            .when(parsed.getField("results").isNull(), F.lit("no_results")))
+            .when(_typed_results().isNull() & _text_results().isNull(), F.lit("no_results")))
 
 
 def find_bad_payloads(payloads: DataFrame) -> DataFrame:
@@ -35,40 +44,43 @@ def find_bad_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def classify_payloads(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Each payload with its ``reason`` (NULL when good) and ``results`` as JSON texts.
+    """Each payload with its ``reason`` (NULL when good) and ``results`` as person structs.
 
-    The body is parsed once here; later steps read ``results`` without parsing
-    the envelope again.
+    The body is parsed once into the typed envelope.  Only when that yields
+    no array (an element that is not an object blanks the typed array) are
+    the elements parsed one by one, so such an element becomes a NULL person
+    instead of hiding its neighbours.
     """
     keep = keep or ["payload_id", "batch_id", "status"]
+    typed = _typed_results()
+    per_element = F.transform(_text_results(), lambda e: F.from_json(e, schemas.PERSON))
     return payloads.select(*keep, payload_reason().alias("reason"),
-                           F.from_json("body", schemas.ENVELOPE).getField("results").alias("results"))
+                           F.when(typed.isNotNull(), typed).otherwise(per_element).alias("results"))
 
 
 def payload_elements(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of each good payload: ``keep``, ``position`` (0-based), ``element``."""
+    """One row per element of each good payload: ``keep``, ``position`` (0-based), ``user``."""
     keep = keep or ["payload_id"]
     return (classified.where(F.col("reason").isNull())
-            .select(*keep, F.posexplode("results").alias("position", "element")))
+            .select(*keep, F.posexplode("results").alias("position", "user")))
 
 
 def element_leaves(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Leaf columns of each element, parsed into the allow-listed person struct."""
+    """Leaf columns of each payload element."""
     keep = keep or ["payload_id"]
-    parsed = elements.select(*keep, "position", F.from_json("element", schemas.PERSON).alias("user"))
-    return person_leaves(parsed, keep=[*keep, "position"])
-
-
-def good_payload_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of each good payload's results array (JSON text)."""
-    keep = keep or ["payload_id"]
-    return payload_elements(classify_payloads(payloads, keep), keep)
+    return person_leaves(elements, keep=[*keep, "position"])
 
 
 def payload_record_leaves(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Leaf columns of every record in good payloads."""
     keep = keep or ["payload_id"]
-    return element_leaves(good_payload_elements(payloads, keep), keep)
+    return element_leaves(payload_elements(classify_payloads(payloads, keep), keep), keep)
+
+
+def payload_element_texts(payloads: DataFrame) -> DataFrame:
+    """Each element of each good payload's results array as JSON text."""
+    return (payloads.where(payload_reason().isNull())
+            .select("payload_id", F.posexplode(_text_results()).alias("position", "element")))
 
 
 def read_person_batches(payloads: DataFrame) -> DataFrame:
@@ -81,8 +93,7 @@ def payload_count_check(payloads: DataFrame) -> DataFrame:
     return (payloads
             .where(payload_reason().isNull())
             .select("payload_id", "batch_id", "requested",
-                    F.size(F.from_json("body", schemas.ENVELOPE).getField("results"))
-                    .cast("bigint").alias("delivered"))
+                    F.size(_text_results()).cast("bigint").alias("delivered"))
             .where(F.col("delivered") != F.col("requested")))
 
 
@@ -100,7 +111,7 @@ def _json_type(v: Column) -> Column:
 
 def payload_type_drift(payloads: DataFrame) -> DataFrame:
     """JSON types actually carried at each required person path of good payloads."""
-    elements = good_payload_elements(payloads).select(F.try_parse_json("element").alias("v"))
+    elements = payload_element_texts(payloads).select(F.try_parse_json("element").alias("v"))
     per_path = F.explode(F.array(*[
         F.struct(F.lit(path).alias("path"),
                  _json_type(F.try_variant_get("v", f"$.{path}", "variant")).alias("json_type"))

@@ -1,6 +1,7 @@
 """Reading payloads and landed records: flattening rules and the load checks."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -76,8 +77,6 @@ def test_payload_count_and_type_drift(spark):
 
 def records_frame(spark, items):
     """items: (record_id, arrived_offset_minutes, person dict or None)."""
-    import json
-    from pyspark.sql import types as T
     base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     rows = [(rid, 1, rid, base, base + dt.timedelta(minutes=m), json.dumps(p) if p else None)
             for rid, m, p in items]
@@ -101,3 +100,13 @@ def test_records_checks(spark):
     assert missing[6] == ["dob.date"]
     assert len(missing[7]) == 18 and missing[7][0] == "name.first"
     assert set(missing) == {6, 7}
+
+
+def test_odd_elements_do_not_hide_neighbours(spark):
+    # Made-up results array mixing a person with elements that are not objects.
+    df = payloads(spark, [json.dumps({"results": [person(), 1, "x", None]})])
+    rows = P.read_person_batches(df).orderBy("position").collect()
+    assert [r.position for r in rows] == [0, 1, 2, 3]
+    assert rows[0].first_name == "Ana" and rows[0].postcode == "4021"
+    assert all(r.first_name is None and r.age is None for r in rows[1:])
+    assert P.find_bad_payloads(df).count() == 0
