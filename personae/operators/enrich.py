@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from personae import schemas
 from personae.functions.columns import count_where, round_ratio
 from personae.sources.records import distinct_record_leaves
-from personae.sources.storage import stage
+from personae.sources.storage import stage, stage_bucketed
 
 PAIR = ["first_name", "last_name"]
 ANSWER = ["predicted_gender", "predicted_gender_score", "predicted_gender_probabilityCalibrated"]
@@ -53,14 +53,20 @@ def pair_answers(responses: DataFrame) -> DataFrame:
                     *[F.when(F.col("answers") == 1, F.col(c)).alias(c) for c in ANSWER]))
 
 
-def build_prediction_lookup(responses: DataFrame, stage_it: bool = True) -> DataFrame:
+def build_prediction_lookup(responses: DataFrame, stage_it: bool = True,
+                            buckets: int | None = None) -> DataFrame:
     """One prediction per name pair whose usable answers agree.
 
     Staged once in the shared folder so that every later join reads the same
-    decoded table.
+    decoded table; with ``buckets`` it is bucketed by the pair, for tables
+    joined many times (streams).
     """
     lookup = pair_answers(responses).where(F.col("answers") == 1).select(*PAIR, *ANSWER)
-    return stage(lookup, "prediction-lookup") if stage_it else lookup
+    if not stage_it:
+        return lookup
+    if buckets:
+        return stage_bucketed(lookup, "prediction-lookup", PAIR, buckets)
+    return stage(lookup, "prediction-lookup")
 
 
 def find_prediction_conflicts(responses: DataFrame) -> DataFrame:
@@ -69,15 +75,19 @@ def find_prediction_conflicts(responses: DataFrame) -> DataFrame:
             .select(*PAIR, F.col("answers").cast("bigint").alias("answers")))
 
 
-def pair_status(responses: DataFrame, folder: str | None = None) -> DataFrame:
+def pair_status(responses: DataFrame, folder: str | None = None,
+                buckets: int | None = None) -> DataFrame:
     """Per answered pair: the answer (if unique) and flags, staged once (in ``folder``).
 
     ``has_prediction`` marks lookup pairs, ``conflicted`` disagreeing pairs.
+    With ``buckets`` the table is bucketed by the pair, for repeated joins.
     """
     table = pair_answers(responses).select(
         *PAIR, *ANSWER,
         (F.col("answers") == 1).alias("has_prediction"),
         (F.col("answers") >= 2).alias("conflicted"))
+    if buckets:
+        return stage_bucketed(table, "pair-status", PAIR, buckets, folder)
     return stage(table, "pair-status", folder)
 
 

@@ -40,3 +40,23 @@ def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """
     base = folder or f"{shared_dir(df.sparkSession)}/personae/staging"
     return stage_at(df, f"{base}/{fresh_name(name)}")
+
+
+STAGE_DATABASE = "personae_stage"
+
+
+def stage_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int,
+                   folder: str | None = None) -> DataFrame:
+    """Write ``df`` once as a table bucketed (and sorted) by ``keys``; return it.
+
+    A join on ``keys`` then reads this side in place and shuffles only the
+    other side into the same buckets, which pays off when the table is
+    joined again and again, as by every micro-batch of a stream.
+    """
+    spark = df.sparkSession
+    base = folder or f"{shared_dir(spark)}/personae/staging"
+    table_name = fresh_name(name).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGE_DATABASE}")
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", f"{base}/{table_name}").saveAsTable(f"{STAGE_DATABASE}.{table_name}"))
+    return spark.table(f"{STAGE_DATABASE}.{table_name}")

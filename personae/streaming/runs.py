@@ -19,6 +19,11 @@ from personae.streaming import jobs
 from personae.streaming.sinks import read_epochs
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Buckets for lookups joined by every micro-batch: one per shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     apply_defaults(spark)
     return f"{workspace(spark, data_dir)}/streams/{fresh_name(name)}"
@@ -26,7 +31,7 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def stream_records_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "records-to-users")
-    status = pair_status(tables.read_name_responses(spark, data_dir))
+    status = pair_status(tables.read_name_responses(spark, data_dir), buckets=_buckets(spark))
     records = jobs.read_stream(spark, tables.stream_path(data_dir, "person_records"), schemas.RECORDS)
     jobs.stream_records_to_users(records, status, f"{run}/users", f"{run}/quarantine", f"{run}/checkpoint")
     return read_epochs(spark, f"{run}/users", jobs.USERS_WITH_ID).drop("epoch")
@@ -48,7 +53,7 @@ def stream_hourly_record_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "prediction-accuracy")
-    lookup = build_prediction_lookup(tables.read_name_responses(spark, data_dir))
+    lookup = build_prediction_lookup(tables.read_name_responses(spark, data_dir), buckets=_buckets(spark))
     records = jobs.read_stream(spark, tables.stream_path(data_dir, "person_records"), schemas.RECORDS)
     jobs.stream_prediction_accuracy(records, lookup,
                                     f"{run}/accuracy", f"{run}/checkpoint")
