@@ -1,10 +1,11 @@
 """Raw responses of the person source: validity checks and record extraction.
 
-A response body is parsed with a fixed schema in two steps: the envelope
-keeps each element of ``results`` as JSON text, and each element is then
-parsed into the allow-listed person struct on its own.  A JSON number read
-into a text field keeps its JSON text; a value of the wrong type becomes NULL
-(and is then reported as a missing field).
+A response body is parsed once with a fixed schema into allow-listed
+person structs.  A JSON number read into a text field keeps its JSON text; a
+value of the wrong type becomes NULL (and is then reported as a missing
+field).  An element of ``results`` that is not an object would blank the
+whole typed array, so for those rare bodies the elements are parsed one by
+one and such an element becomes a row of NULLs.
 """
 
 from __future__ import annotations
