@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ["personae.operators", "personae.sources"]
+PACKAGES = ["personae.operators", "personae.sources", "personae.plans"]
 
 
 def reference_sql() -> dict[str, str]:
