@@ -308,11 +308,12 @@ def quarantine_by_reason(spark, data_dir):
 
 
 def upsert_people_by_email(spark, data_dir):
+    """Merge the landed people into the folder's people table and publish the result."""
     apply_defaults(spark)
     table = published_table(spark, data_dir)
     lookup = enrich.build_prediction_lookup(tables.read_name_responses(spark, data_dir))
-    return loads.upsert_people_by_email(spark.table(table), tables.read_records(spark, data_dir), lookup,
-                                        table, f"{workspace(spark, data_dir)}/tables")
+    return loads.upsert_people_by_email(tables.read_users(spark, data_dir), tables.read_records(spark, data_dir),
+                                        lookup, table, f"{workspace(spark, data_dir)}/tables")
 
 
 # --- people across loads -----------------------------------------------------------------
