@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ["personae.operators", "personae.sources", "personae.plans"]
+PACKAGES = ["personae.operators", "personae.sources", "personae.plans", "personae.streaming"]
 
 
 def reference_sql() -> dict[str, str]:
