@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from personae import schemas
 from personae.functions.columns import count_where, same_label, strip_space
+from personae.operators.joins import checked_small
 
 
 def country_age_stats(users: DataFrame) -> DataFrame:
@@ -106,9 +107,32 @@ def residence_by_nationality(users: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("people") / total)
 
 
+def _row_hash(df: DataFrame):
+    """64-bit hash of all columns; equal rows (as grouping sees them) hash equally."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.simpleString() in ("double", "float"):
+            # Grouping treats -0.0 as 0.0 and every NaN as one value; so must the hash.
+            c = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
 def duplicate_user_rows(users: DataFrame) -> DataFrame:
-    """Groups of two or more rows equal in all 20 columns."""
-    return (users.groupBy(*schemas.USER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of two or more rows equal in all 20 columns.
+
+    Only a 64-bit hash per row is shuffled to find hashes seen twice; the
+    rows carrying those hashes (the duplicates, plus any hash collisions)
+    are then grouped exactly on all columns.  The table is read twice but
+    never shuffled whole.
+    """
+    people = users.select(*schemas.USER_COLUMNS)
+    repeated = (people.select(_row_hash(people).alias("h")).groupBy("h").count()
+                .where(F.col("count") >= 2).select("h"))
+    candidates = people.withColumn("h", _row_hash(people)).join(
+        checked_small(repeated, "repeated-row-hashes"), "h", "left_semi")
+    return (candidates.groupBy(*schemas.USER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_name", "last_name", "email", "country", "birth_date", "copies"))
 

@@ -119,3 +119,14 @@ def test_repartitioning_changes_nothing(users):
     a = sorted(map(tuple, reports.prediction_accuracy(users).collect()), key=str)
     b = sorted(map(tuple, reports.prediction_accuracy(users.repartition(7)).collect()), key=str)
     assert a == b
+
+
+def test_duplicate_rows_with_signed_zero_nan_and_nulls(spark):
+    base = ["A", "B"] + [None] * 16
+    rows = [tuple(base + [-0.0, None]), tuple(base + [0.0, None]),
+            tuple(base + [float("nan"), 1.0]), tuple(base + [float("nan"), 1.0]),
+            tuple(["A", None] + [None] * 18), tuple([None, "A"] + [None] * 18),
+            tuple(["C", "D"] + [None] * 18)]
+    got = sorted((r.first_name, r.copies) for r in
+                 profiles.duplicate_user_rows(spark.createDataFrame(rows, schemas.USERS)).collect())
+    assert got == [("A", 2), ("A", 2)]
