@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from personae import schemas
 from personae.functions.columns import count_where, normalise_email
 from personae.operators.enrich import ANSWER, PAIR, pair_status, with_pair_status
+from personae.operators.joins import checked_small
 from personae.session import fresh_name, shared_dir
 from personae.sources import table_store
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
@@ -187,8 +188,11 @@ def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFra
     existing = users.select(*schemas.USER_COLUMNS)
     key = normalise_email("email")
     kept_null = existing.where(F.col("email").isNull())
+    # The landed people are usually far fewer than the table: their keys are
+    # broadcast when small enough, so the table is filtered without a shuffle.
+    incoming = checked_small(source.select(F.col("email").alias("__k")), "upsert-emails")
     kept = (existing.where(F.col("email").isNotNull()).withColumn("__k", key)
-            .join(source.select(F.col("email").alias("__k")), "__k", "left_anti").drop("__k"))
+            .join(incoming, "__k", "left_anti").drop("__k"))
     merged = kept_null.unionByName(kept).unionByName(source)
     path = table_store.publish(merged, table, root, schemas.USERS)
     return users.sparkSession.read.schema(schemas.USERS).parquet(path)
