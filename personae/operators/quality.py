@@ -55,3 +55,21 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
                 count_where(F.col("lag") > hour).alias("over_hour"),
                 count_where(F.col("lag") > 24 * hour).alias("over_day"),
                 F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_seconds")))
+
+
+def redeliveries_by_batch(records: DataFrame) -> DataFrame:
+    """Per run (of each record's first delivery): records, deliveries and repeats.
+
+    ``redelivered`` counts records that landed more than once, ``extra_copies``
+    the deliveries beyond the first, and ``max_copies`` the most copies of
+    one record; these size the de-duplication state of the streams.
+    """
+    per_record = records.groupBy("record_id").agg(
+        F.min_by("batch_id", first_delivery()).alias("batch_id"),
+        F.count(F.lit(1)).alias("copies"))
+    return per_record.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("copies").alias("deliveries"),
+        count_where(F.col("copies") > 1).alias("redelivered"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("extra_copies"),
+        F.max("copies").alias("max_copies"))

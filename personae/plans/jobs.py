@@ -229,6 +229,10 @@ def late_arrival_report(spark, data_dir):
     return quality.late_arrival_report(_records(spark, data_dir))
 
 
+def redeliveries_by_batch(spark, data_dir):
+    return quality.redeliveries_by_batch(_records(spark, data_dir))
+
+
 def limit_batch(spark, data_dir):
     return batches.limit_batch(_records(spark, data_dir), tables.read_load_batches(spark, data_dir))
 
