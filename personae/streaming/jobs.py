@@ -17,8 +17,8 @@ from personae import schemas
 from personae.functions.columns import count_where, round_ratio, same_label
 from personae.operators.enrich import ANSWER, PAIR, usable_responses
 from personae.plans.loads import CHECK_NAMES, checked_rows
-from personae.sources.payloads import find_bad_payloads, read_person_batches
-from personae.sources.records import RECORD_KEYS, person_leaves
+from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
+from personae.sources.records import RECORD_KEYS, person_columns, person_leaves
 from personae.sources.storage import exists, stage
 from personae.streaming.sinks import batch_writer, read_epochs, run_until_caught_up, write_epoch
 
@@ -62,10 +62,17 @@ def stream_payloads_to_records(payloads: DataFrame, sink: str, quarantine: str,
                                checkpoint: str) -> None:
     """Explode each good payload into flat records; quarantine bad payloads with the reason."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(find_bad_payloads(batch), quarantine, epoch_id)
-        write_epoch(read_person_batches(batch), sink, epoch_id)
+        # Each body is parsed once; both outputs read the classified rows.
+        classified = classify_payloads(batch).persist()
+        try:
+            write_epoch(classified.where(F.col("reason").isNotNull())
+                        .select("payload_id", "batch_id", "status", "reason"), quarantine, epoch_id)
+            write_epoch(element_leaves(payload_elements(classified))
+                        .select("payload_id", "position", *person_columns()), sink, epoch_id)
+        finally:
+            classified.unpersist()
 
-    run_until_caught_up(payloads.writeStream.foreachBatch(batch_writer(process)), checkpoint)
+    run_until_caught_up(payloads.writeStream.foreachBatch(process), checkpoint)
 
 
 def flat_payload_schema() -> T.StructType:
