@@ -129,3 +129,16 @@ def test_lookup_upsert_survives_replay_and_any_order(spark, small_dir, scratch_d
     assert got.count() == got.select("first_name", "last_name").distinct().count()
     ok, msg = same_rows(spark_rows(got), spark_rows(jobs.latest_prediction_per_name(spark, small_dir)))
     assert ok, msg
+
+
+def test_payload_stream_quarantines_bad_payloads(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "odd")
+    if not os.path.isdir(d):
+        return
+    stream = S.read_stream(spark, tables.stream_path(d, "person_payloads"), schemas.PAYLOADS)
+    S.stream_payloads_to_records(stream, f"{scratch_dir}/out", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt")
+    bad = read_epochs(spark, f"{scratch_dir}/bad", S.PAYLOAD_QUARANTINE).drop("epoch")
+    expected = jobs.find_bad_payloads(spark, d)
+    assert expected.count() >= 1
+    ok, msg = same_rows(spark_rows(bad), spark_rows(expected))
+    assert ok, msg
