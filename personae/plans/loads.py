@@ -38,6 +38,27 @@ def checked_rows(leaves: DataFrame, status: DataFrame, keep: list[str]) -> DataF
         "has_prediction", "conflicted")
 
 
+def checked_records(records: DataFrame, status: DataFrame, keep: list[str]) -> DataFrame:
+    """:func:`checked_rows` for landed records, de-duplicated by record_id.
+
+    Only (record_id, name pair) keys go through the join with the pair
+    table; the answers come back by record_id, and the full rows, already
+    hash-partitioned by record_id by the de-duplication, join them without
+    moving again.  Full rows cross the network once.
+    """
+    leaves = distinct_record_leaves(records)
+    # A narrow de-duplication (ids and names only) feeds the pair join.
+    keys = distinct_record_leaves(records, ["p_first", "p_last"]).select(
+        "record_id", F.col("p_first").alias("first_name"), F.col("p_last").alias("last_name"))
+    answers = with_pair_status(keys, status).select("record_id", *ANSWER, "has_prediction", "conflicted")
+    rows = leaves.select(*keep, *person_columns(),
+                         (F.size(missing_paths()) > 0).alias("has_missing"),
+                         bad_birth_date().alias("bad_birth_date"))
+    return rows.join(answers, "record_id").select(
+        *keep, *schemas.PERSON_COLUMNS, *ANSWER, "has_missing", "bad_birth_date",
+        "has_prediction", "conflicted")
+
+
 def _summary(spark: SparkSession, outcome: str, counts: dict, rows_saved: int) -> DataFrame:
     row = (outcome, counts["fetched"], counts["enriched"], rows_saved,
            20 if outcome == "published" else 0, counts["bad_payloads"], counts["missing"],
@@ -96,8 +117,7 @@ def load_users_from_records(records: DataFrame, responses: DataFrame, table: str
     run = _run_folder(spark, "load-records")
     try:
         status = pair_status(responses, run)
-        staged = stage(checked_rows(distinct_record_leaves(records), status, ["record_id"]),
-                       "checked", run)
+        staged = stage(checked_records(records, status, ["record_id"]), "checked", run)
         return _publish_checked(spark, staged, 0, table, root)
     finally:
         delete_own(spark, run)
@@ -119,8 +139,7 @@ def append_batch_history(records: DataFrame, responses: DataFrame, history_path:
     run = _run_folder(spark, "batch-history")
     try:
         status = pair_status(responses, run)
-        checked = stage(checked_rows(distinct_record_leaves(records), status, ["record_id", "batch_id"]),
-                        "checked", run)
+        checked = stage(checked_records(records, status, ["record_id", "batch_id"]), "checked", run)
         per_batch = checked.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("records"),
             F.max(F.col("has_missing").cast("int")).alias("c0"),
@@ -158,7 +177,7 @@ def quarantine_by_reason(records: DataFrame, responses: DataFrame) -> DataFrame:
     checks without failures are absent.
     """
     status = pair_status(responses)
-    checked = checked_rows(distinct_record_leaves(records), status, ["record_id", "batch_id"])
+    checked = checked_records(records, status, ["record_id", "batch_id"])
     reasons = F.array_compact(F.array(
         F.when(F.col("has_missing"), F.lit(CHECK_NAMES[0])),
         F.when(F.col("bad_birth_date"), F.lit(CHECK_NAMES[1])),
