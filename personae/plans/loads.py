@@ -195,15 +195,18 @@ def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFra
     included); rows with one are replaced by the single newest landed row.
     The merged table is published as a new version with one switch.
     """
-    leaves = distinct_record_leaves(records)
-    flat = (leaves.select("record_id", "fetched_at", *person_columns())
-            .where(F.col("email").isNotNull())
-            .withColumn("email", normalise_email("email")))
-    newest = (flat.groupBy("email")
-              .agg(F.max(F.struct("fetched_at", "record_id", *[c for c in schemas.PERSON_COLUMNS
-                                                                if c != "email"])).alias("n"))
-              .select("email", "n.*"))
-    source = newest.join(lookup, PAIR, "left").select(*schemas.USER_COLUMNS)
+    # The newest record per e-mail is chosen from narrow keys; only the
+    # winners' full rows are then taken, in place, from the de-duplicated rows.
+    keys = (distinct_record_leaves(records, ["p_email"])
+            .where(F.col("p_email").isNotNull())
+            .select("record_id", "fetched_at", normalise_email("p_email").alias("email")))
+    winners = (keys.groupBy("email").agg(F.max(F.struct("fetched_at", "record_id")).alias("w"))
+               .select(F.col("w.record_id").alias("record_id")))
+    newest = (distinct_record_leaves(records).join(winners, "record_id", "left_semi")
+              .select(*person_columns())
+              .withColumn("email", normalise_email("email")))
+    # Staged once: it feeds both the key filter and the merged table.
+    source = stage(newest.join(lookup, PAIR, "left").select(*schemas.USER_COLUMNS), "upsert-source")
     existing = users.select(*schemas.USER_COLUMNS)
     key = normalise_email("email")
     kept_null = existing.where(F.col("email").isNull())
