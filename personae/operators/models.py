@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from personae.functions.columns import strip_space
 from personae.sources.records import distinct_record_leaves, person_columns
+from personae.sources.storage import stage
 
 # Back-off levels: (name, how to derive the key from a name, minimum rows).
 LEVELS = [
@@ -35,7 +36,9 @@ def labelled_rows(records: DataFrame) -> DataFrame:
 
 
 def _with_level_keys(df: DataFrame, name_col: str) -> DataFrame:
-    return df.select("*", *[fn(F.col(name_col)).alias(f"k_{lvl}") for lvl, fn, _ in LEVELS])
+    """Rows with every back-off key, staged once: training, priors and scoring all read them."""
+    keyed = df.select("*", *[fn(F.col(name_col)).alias(f"k_{lvl}") for lvl, fn, _ in LEVELS])
+    return stage(keyed, "model-rows")
 
 
 def _backoff(test: DataFrame, tables: dict[str, DataFrame], value_cols: list[str],
