@@ -135,7 +135,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
                    .groupBy("record_id").agg(F.min("key_label").alias("offered")))
         hooked = (labels.join(offered, "record_id", "left")
                   .select("record_id", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        parent = hooked.select(F.col("record_id").alias("parent"), F.col("label").alias("grand"))
+        # Jump through the previous round's staged labels: still ids of the same
+        # component, and reading them avoids computing ``hooked`` twice.
+        parent = labels.select(F.col("record_id").alias("parent"), F.col("label").alias("grand"))
         jumped = (hooked.alias("h").join(parent.alias("p"), F.col("h.label") == F.col("p.parent"), "left")
                   .select("record_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
         labels = stage_at(jumped, f"{run}/round-{i}")
