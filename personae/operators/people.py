@@ -66,21 +66,27 @@ def people_change_history(records: DataFrame, partitions: int | None = None) ->
     has_before = (F.col("rn") > 1) | continued
     marked = rows.withColumn("is_start", ~has_before | ~before.eqNullSafe(F.col("t")))
 
-    marked = (marked
-              .withColumn("v_in", F.sum(F.col("is_start").cast("int"))
-                          .over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("next_in", F.min(F.when(F.col("is_start"), F.col("fetched_at")))
-                          .over(in_slice.rowsBetween(1, Window.unboundedFollowing))))
-    per_slice = (marked.groupBy("pid", "email_key")
-                 .agg(F.sum(F.col("is_start").cast("int")).alias("starts"),
-                      F.min(F.when(F.col("is_start"), F.col("fetched_at"))).alias("first_start")))
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start_time = F.when(F.col("is_start"), F.col("fetched_at"))
+    # One window pass gives each start its place in the slice and the slice's
+    # totals; only the version starts are kept (staged once, read twice).
+    starts = stage(marked
+                   .withColumn("v_in", F.sum(F.col("is_start").cast("int"))
+                               .over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+                   .withColumn("next_in", F.min(start_time).over(in_slice.rowsBetween(1, Window.unboundedFollowing)))
+                   .withColumn("starts", F.sum(F.col("is_start").cast("int")).over(whole_slice))
+                   .withColumn("first_start", F.min(start_time).over(whole_slice))
+                   .where("is_start")
+                   .select("pid", "email_key", "fetched_at", "record_id", *TRACKED,
+                           "v_in", "next_in", "starts", "first_start"), "history-starts")
     across = Window.partitionBy("email_key").orderBy("pid")
-    per_slice = (per_slice
+    per_slice = (starts.select("pid", "email_key", "starts", "first_start").distinct()
                  .withColumn("offset", F.coalesce(F.sum("starts").over(
                      across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                  .withColumn("later_start", F.min("first_start").over(
-                     across.rowsBetween(1, Window.unboundedFollowing))))
-    return (marked.where("is_start").join(per_slice, ["pid", "email_key"])
+                     across.rowsBetween(1, Window.unboundedFollowing)))
+                 .select("pid", "email_key", "offset", "later_start"))
+    return (starts.join(per_slice, ["pid", "email_key"])
             .select(F.col("email_key").alias("email"),
                     (F.col("offset") + F.col("v_in")).cast("int").alias("version"),
                     F.col("fetched_at").alias("valid_from"),
