@@ -187,7 +187,8 @@ def fuzzy_name_clusters(users: DataFrame) -> DataFrame:
         F.struct(F.lit("last_name").alias("field"), F.col("last_name").alias("name")))).alias("n"))
         .select("n.*").where(F.col("name").isNotNull())
         .groupBy("field", "name").agg(F.count(F.lit(1)).alias("people")))
-    keyed = names.withColumn(
+    # Staged once (one row per spelling): the clusters and the join back both read it.
+    keyed = stage(names, "name-spellings").withColumn(
         "key", F.collate(F.regexp_replace("name", r"\s+", ""), "UNICODE_CI_AI"))
     clusters = (keyed.groupBy("field", "key").agg(
         F.min(F.struct((-F.col("people")).alias("neg"), F.col("name"))).alias("top"),
