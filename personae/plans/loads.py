@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from personae import schemas
 from personae.functions.columns import count_where, normalise_email
 from personae.operators.enrich import ANSWER, PAIR, pair_status, with_pair_status
-from personae.operators.joins import checked_small
+from personae.operators.joins import BROADCAST_MAX_ROWS, checked_small
 from personae.session import fresh_name, shared_dir
 from personae.sources import table_store
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
@@ -38,14 +38,19 @@ def checked_rows(leaves: DataFrame, status: DataFrame, keep: list[str]) -> DataF
         "has_prediction", "conflicted")
 
 
-def checked_records(records: DataFrame, status: DataFrame, keep: list[str]) -> DataFrame:
+def checked_records(records: DataFrame, status: DataFrame, keep: list[str],
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """:func:`checked_rows` for landed records, de-duplicated by record_id.
 
-    Only (record_id, name pair) keys go through the join with the pair
-    table; the answers come back by record_id, and the full rows, already
-    hash-partitioned by record_id by the de-duplication, join them without
-    moving again.  Full rows cross the network once.
+    ``status`` is the staged pair table.  When its row count is within
+    ``max_broadcast_rows`` it is broadcast and the rows never move for the
+    join.  Beyond that, only (record_id, name pair) keys go through the join
+    with the pair table; the answers come back by record_id, and the full
+    rows, already hash-partitioned by record_id by the de-duplication, join
+    them without moving again.  Either way full rows cross the network once.
     """
+    if status.count() <= max_broadcast_rows:
+        return checked_rows(distinct_record_leaves(records), F.broadcast(status), keep)
     leaves = distinct_record_leaves(records)
     # A narrow de-duplication (ids and names only) feeds the pair join.
     keys = distinct_record_leaves(records, ["p_first", "p_last"]).select(

@@ -141,3 +141,13 @@ def test_upsert_by_email(spark, scratch_dir):
     assert len(ana) == 1 and ana[0].last_name == "Ames" and ana[0].predicted_gender == "female"
     assert sum(r.first_name == "No" for r in rows) == 2
     assert spark.table(name).count() == 4
+
+
+def test_checked_records_same_either_way(spark, small_dir):
+    from personae.operators.enrich import pair_status
+    from personae.sources import tables
+    records = tables.read_records(spark, small_dir)
+    status = pair_status(tables.read_name_responses(spark, small_dir))
+    broadcast = loads.checked_records(records, status, ["record_id"])
+    keyed = loads.checked_records(records, status, ["record_id"], max_broadcast_rows=0)
+    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, keyed.collect()), key=str)
