@@ -189,7 +189,7 @@ def fuzzy_name_clusters(users: DataFrame) -> DataFrame:
         .groupBy("field", "name").agg(F.count(F.lit(1)).alias("people")))
     # Staged once (one row per spelling): the clusters and the join back both read it.
     keyed = stage(names, "name-spellings").withColumn(
-        "key", F.collate(F.regexp_replace("name", r"\s+", ""), "UNICODE_CI_AI"))
+        "key", F.collate(F.regexp_replace("name", r"\p{IsWhite_Space}+", ""), "UNICODE_CI_AI"))
     clusters = (keyed.groupBy("field", "key").agg(
         F.min(F.struct((-F.col("people")).alias("neg"), F.col("name"))).alias("top"),
         F.count(F.lit(1)).alias("variants"), F.sum("people").alias("cluster_people"))
