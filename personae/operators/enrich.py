@@ -178,18 +178,26 @@ def resolve_names(pairs: DataFrame, scorer: Callable[[str, str], tuple[int | Non
     """Ask ``scorer`` once per distinct pair (both parts present); save the raw answers.
 
     The distinct pairs are spread over ``max_concurrent`` partitions, so at
-    most that many tasks call the scorer at once.  The answers are written to
-    the shared folder before anything reads them, so no later step (or task
-    retry downstream) asks again.
+    most that many tasks call the scorer at once.  A call that raises is
+    recorded like a network error (NULL status, the error as the body), so
+    one failure does not fail the task and make Spark ask its other pairs
+    again.  The answers are written to the shared folder before anything
+    reads them, so no later step (or task retry downstream) asks again.
     """
     distinct_pairs = (pairs.select(*PAIR)
                       .where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
                       .distinct()
                       .repartition(max_concurrent, *PAIR))
 
+    def ask_one(first: str, last: str) -> tuple[int | None, str | None]:
+        try:
+            return scorer(first, last)
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}"
+
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            answers = [scorer(f, l) for f, l in zip(pdf["first_name"], pdf["last_name"])]
+            answers = [ask_one(f, l) for f, l in zip(pdf["first_name"], pdf["last_name"])]
             yield pd.DataFrame({
                 "first_name": pdf["first_name"], "last_name": pdf["last_name"],
                 "status": pd.array([a[0] for a in answers], dtype="Int32"),

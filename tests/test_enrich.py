@@ -78,3 +78,17 @@ def test_pending_pairs(spark):
     got = {(x.first_name, x.last_name): (x.records, x.conflicted)
            for x in enrich.pending_name_pairs(recs, payload_pairs, status).collect()}
     assert got == {("Bo", "Beck"): (1, True), ("New", "One"): (2, False)}
+
+
+def test_resolve_names_records_a_failing_call(spark):
+    recs = records_frame(spark, [(1, 0, person()), (2, 0, person(first="Bo", last="Beck"))])
+
+    def scorer(first, last):
+        if first == "Bo":
+            raise TimeoutError("made-up timeout for the test")
+        return 200, answer(first, last)
+
+    out = {(x.first_name, x.last_name): (x.status, x.body)
+           for x in enrich.resolve_names(enrich.record_names(recs), scorer, max_concurrent=2).collect()}
+    assert out[("Ana", "Ames")][0] == 200
+    assert out[("Bo", "Beck")] == (None, "TimeoutError: made-up timeout for the test")
