@@ -1,6 +1,7 @@
 """All-or-nothing loads: every failure keeps the old table; a good batch replaces it."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from personae import schemas
 from personae.plans import loads
+from personae.session import shared_dir
 from personae.sources import table_store
 from tests.payload_samples import answer, body, payload_rows, person, response_rows
 from tests.test_ingest import records_frame
@@ -151,3 +153,14 @@ def test_checked_records_same_either_way(spark, small_dir):
     broadcast = loads.checked_records(records, status, ["record_id"])
     keyed = loads.checked_records(records, status, ["record_id"], max_broadcast_rows=0)
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, keyed.collect()), key=str)
+
+
+def test_load_removes_only_its_own_intermediates(spark, table, scratch_dir):
+    staging = os.path.join(shared_dir(spark).replace("file:", ""), "personae", "staging")
+    before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    out = run(spark, table, scratch_dir, [body(person())])
+    after = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    assert out["outcome"] == "published"
+    assert not any(name.startswith("load-users-") for name in after - before)
+    assert before <= after
+    assert os.path.isdir(table_store.table_location(spark, table).replace("file:", ""))
