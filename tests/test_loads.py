@@ -1,6 +1,5 @@
 """All-or-nothing loads: every failure keeps the old table; a good batch replaces it."""
 
-import datetime as dt
 import os
 import uuid
 
