@@ -29,33 +29,61 @@ REMEMBERED = 700_000
 START = "▁"  # marks the start of a word in the vocabulary
 
 
-@functools.lru_cache(maxsize=1)
-def piece_ids(path: str) -> dict[str, int]:
-    """Pieces of a sentencepiece vocabulary of up to ``MAX_PIECE`` characters; 0 is any other character."""
-    import sentencepiece
+def codes(texts: list[str]) -> np.ndarray:
+    """Code points of all texts in turn."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+class Pieces:
+    """Pieces of a sentencepiece vocabulary of up to ``MAX_PIECE`` characters, found by hash.
+
+    Piece 0 stands for any single character that is no piece itself.
+    """
+
+    FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = (model.id_to_piece(i) for i in range(3, model.get_piece_size()))
-    return {p: i for i, p in enumerate((p for p in pieces if len(p) <= MAX_PIECE and p.islower() | (START in p)), 1)}
+    def __init__(self, path: str):
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = {p for p in map(model.id_to_piece, range(3, model.get_piece_size())) if len(p) <= MAX_PIECE}
+        keys = np.ones(len(pieces), np.uint64)
+        for i, piece in enumerate(sorted(pieces)):
+            for code in codes([piece]):
+                keys[i:i + 1] = keys[i:i + 1] * self.FACTOR + code
+        self.keys = np.sort(keys)
+        self.size = len(keys) + 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The piece of each key, 0 if there is none."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at + 1, 0)
+
+
+@functools.lru_cache(maxsize=1)
+def read_pieces(path: str) -> Pieces:
+    return Pieces(path)
 
 
 class Lattice:
     """All segmentations of a list of words: each edge is a piece from one place in a word to another."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        edges = []
-        get = pieces.get
-        for row, word in enumerate(words):
-            n = len(word)
-            for end in range(1, n + 1):
-                for start in range(max(0, end - MAX_PIECE), end):
-                    piece = get(word[start:end])
-                    if piece is not None:
-                        edges.append((end, row, start, piece))
-                if word[end - 1] not in pieces:
-                    edges.append((end, row, end - 1, 0))
-        self.end, self.row, self.start, self.piece = np.array(sorted(edges), np.int64).reshape(-1, 4).T
+    def __init__(self, words: list[str], pieces: Pieces):
         self.sizes = np.array([len(w) for w in words], np.int64)
+        letters = codes(words)
+        row = np.repeat(np.arange(len(words)), self.sizes)
+        start = np.arange(len(letters)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        at, keys, edges = np.arange(len(letters)), np.ones(len(letters), np.uint64), []
+        for length in range(1, MAX_PIECE + 1):
+            inside = start[at] + length <= self.sizes[row[at]]
+            at = at[inside]
+            keys = keys[inside] * Pieces.FACTOR + letters[at + length - 1]
+            piece = pieces.find(keys)
+            hit = at if length == 1 else at[piece > 0]
+            edges.append((start[hit] + length, row[hit], start[hit], piece if length == 1 else piece[piece > 0]))
+        columns = [np.concatenate(c) for c in zip(*edges)]
+        order = np.argsort(columns[0] << 32 | columns[1], kind="stable")
+        self.end, self.row, self.start, self.piece = (c[order] for c in columns)
         self.bounds = np.searchsorted(self.end, np.arange(self.sizes.max(initial=0) + 2))
 
     def forward(self, probability: np.ndarray) -> np.ndarray:
@@ -91,11 +119,11 @@ def split_words(chunk: str) -> list[str]:
             for i in range(0, len(word), MAX_WORD)]
 
 
-def fit_language(texts: list[str], pieces: dict[str, int]) -> np.ndarray:
+def fit_language(texts: list[str], pieces: Pieces) -> np.ndarray:
     """Piece probabilities of one language."""
     counts = Counter(w for t in texts for w in split_words(t))
     lattice, n = Lattice(list(counts), pieces), np.array(list(counts.values()), float)
-    probability = np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1))
+    probability = np.full((pieces.size, 1), 1 / pieces.size)
     for _ in range(EM_STEPS):
         uses = lattice.expected_pieces(probability, n) + 0.01
         probability = (uses / uses.sum())[:, None]
@@ -115,7 +143,7 @@ def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = T
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"lang": [key[0]], "probability": [fit_language(list(rows["text"]), piece_ids(vocabulary))]})
+        return pd.DataFrame({"lang": [key[0]], "probability": [fit_language(list(rows["text"]), read_pieces(vocabulary))]})
 
     models = sample.select("lang", "text").groupBy("lang").applyInPandas(fit, "lang string, probability array<double>")
     return {r["lang"]: np.array(r["probability"]) for r in models.collect()}
@@ -124,7 +152,7 @@ def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = T
 class TextScorer:
     """Log-probability of texts under each language; distinct chunks are scored once and remembered."""
 
-    def __init__(self, probability: np.ndarray, pieces: dict[str, int]):
+    def __init__(self, probability: np.ndarray, pieces: Pieces):
         self.probability, self.pieces = probability, pieces
         self.forget()
 
@@ -133,16 +161,18 @@ class TextScorer:
         self.scores = np.zeros((0, self.probability.shape[1]), np.float64)
 
     def learn(self, chunks: list[bytes]) -> None:
-        words, owners = [], []
+        words: dict[str, int] = {}
+        uses, owners = [], []
         for i, chunk in enumerate(chunks):
-            found = split_words(chunk.decode())
-            words += found
-            owners += [i] * len(found)
-        lattice = Lattice(words, self.pieces)
+            for word in split_words(chunk.decode()):
+                uses.append(words.setdefault(word, len(words)))
+                owners.append(i)
+        lattice = Lattice(list(words), self.pieces)
         total = lattice.forward(self.probability)[np.arange(len(words)), lattice.sizes]
-        logs = np.log(np.maximum(total, 1e-300))
-        scores = np.stack([np.bincount(owners, column, len(chunks)) for column in logs.T], axis=1) \
-            if words else np.zeros((len(chunks), logs.shape[1]))
+        scores = np.zeros((len(chunks), self.scores.shape[1]))
+        if words:
+            logs = np.log(np.maximum(total, 1e-300))[uses]
+            scores = np.stack([np.bincount(owners, column, len(chunks)) for column in logs.T], axis=1)
         self.known.update(zip(chunks, range(len(self.scores), len(self.scores) + len(chunks))))
         self.scores = np.concatenate([self.scores, scores])
 
@@ -166,7 +196,7 @@ def text_scorer(run: str, probability: np.ndarray, vocabulary: str) -> TextScore
     """The scorer of this Python worker, kept from task to task of one run."""
     if run not in _scorer:
         _scorer.clear()
-        _scorer[run] = TextScorer(probability, piece_ids(vocabulary))
+        _scorer[run] = TextScorer(probability, read_pieces(vocabulary))
     return _scorer[run]
 
 
