@@ -115,10 +115,15 @@ def enrich_records(records: DataFrame, lookup: DataFrame) -> DataFrame:
 def find_unenriched(records: DataFrame, responses: DataFrame, lookup: DataFrame) -> DataFrame:
     """Records whose exact pair has no lookup row, with how often the pair was asked."""
     attempts = responses.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("attempts"))
-    return (record_names(records).select("record_id", *PAIR)
+    names = record_names(records).select("record_id", *PAIR)
+    asked = F.col(PAIR[0]).isNotNull() & F.col(PAIR[1]).isNotNull()
+    # A pair with a NULL is never answered; in the joins all such records would meet in one task.
+    unasked = names.where(~asked).select("record_id", *PAIR, F.lit(0).cast("bigint").alias("attempts"))
+    return (names.where(asked)
             .join(lookup.select(*PAIR), PAIR, "left_anti")
             .join(attempts, PAIR, "left")
-            .select("record_id", *PAIR, F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
+            .select("record_id", *PAIR, F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))
+            .unionByName(unasked))
 
 
 def latest_prediction_per_name(responses: DataFrame) -> DataFrame:

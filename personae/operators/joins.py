@@ -1,11 +1,9 @@
 """Joining rows to a per-group table that is usually small.
 
-A group table (one row per country, nationality, ...) is broadcast only
-after its size is checked: it is staged in the shared folder, counted, and
-broadcast when under ``max_rows``; beyond that the join falls back to a
-shuffle join that adaptive execution can still split when a key is skewed.
-Broadcasting skips shuffling the large side, which matters when one key
-holds a large share of all rows.
+A group table (one row per country, nationality, ...) is staged in the shared
+folder first.  Its size in bytes is then known, so Spark broadcasts it when it is
+within ``spark.sql.autoBroadcastJoinThreshold`` and otherwise joins by a shuffle
+that adaptive execution can split when a key is skewed.
 """
 
 from __future__ import annotations
@@ -14,19 +12,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from personae.sources.storage import stage
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_small(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` staged once, with a broadcast hint when it has at most ``max_rows`` rows."""
-    staged = stage(df, name)
-    return F.broadcast(staged) if staged.count() <= max_rows else staged
-
 
 def join_group_stat(rows: DataFrame, stats: DataFrame, keys: list[str], how: str = "inner",
                     null_safe: bool = False, name: str = "group-stats") -> DataFrame:
     """Attach each row's group statistics; NULL keys match only when ``null_safe``."""
-    side = checked_small(stats, name)
+    side = stage(stats, name)
     if not null_safe:
         return rows.join(side, keys, how)
     renamed = side.select(*[F.col(k).alias(f"__{k}") for k in keys],

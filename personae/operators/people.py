@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from personae.functions.columns import normalise_email
+from personae.operators.components import connected_components
 from personae.session import fresh_name, shared_dir
 from personae.sources.records import distinct_record_leaves, person_columns
 from personae.sources.storage import delete_own, stage, stage_at
@@ -66,17 +67,14 @@ def people_change_history(records: DataFrame, partitions: int | None = None) ->
     has_before = (F.col("rn") > 1) | continued
     marked = rows.withColumn("is_start", ~has_before | ~before.eqNullSafe(F.col("t")))
 
+    # Only the version starts go on: each gets its place in the slice, the start
+    # after it and the slice's totals.
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start_time = F.when(F.col("is_start"), F.col("fetched_at"))
-    # One window pass gives each start its place in the slice and the slice's
-    # totals; only the version starts are kept (staged once, read twice).
-    starts = stage(marked
-                   .withColumn("v_in", F.sum(F.col("is_start").cast("int"))
-                               .over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-                   .withColumn("next_in", F.min(start_time).over(in_slice.rowsBetween(1, Window.unboundedFollowing)))
-                   .withColumn("starts", F.sum(F.col("is_start").cast("int")).over(whole_slice))
-                   .withColumn("first_start", F.min(start_time).over(whole_slice))
-                   .where("is_start")
+    starts = stage(marked.where("is_start")
+                   .withColumn("v_in", F.row_number().over(in_slice))
+                   .withColumn("next_in", F.lead("fetched_at").over(in_slice))
+                   .withColumn("starts", F.count(F.lit(1)).over(whole_slice))
+                   .withColumn("first_start", F.first("fetched_at").over(whole_slice))
                    .select("pid", "email_key", "fetched_at", "record_id", *TRACKED,
                            "v_in", "next_in", "starts", "first_start"), "history-starts")
     across = Window.partitionBy("email_key").orderBy("pid")
@@ -121,58 +119,24 @@ def identity_edges(records: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Smallest node id of each node's component in the node-key graph.
+def link_person_identities(records: DataFrame) -> DataFrame:
+    """Group records sharing an e-mail, phone or cell, transitively.
 
-    Min-label propagation through the keys, with a pointer-jumping step each
-    round so long chains collapse in a logarithmic number of rounds.  Each
-    round's labels are staged in the shared folder, which bounds lineage and
-    lets a lost executor resume from the last round.  A hot key (shared by
-    many nodes) is an aggregate over its edges, never a list of pairs.
+    Every record is linked to the smallest record of each of its keys, so a key
+    shared by very many records costs one link per record, never one per pair.
     """
-    spark = nodes.sparkSession
-    run = f"{shared_dir(spark)}/personae/staging/{fresh_name('identity-labels')}"
-    labels = stage_at(nodes.select("record_id", F.col("record_id").alias("label")), f"{run}/round-0")
-    total = _label_sum(labels)
-    for i in range(1, max_iterations + 1):
-        key_min = (edges.join(labels, "record_id")
-                   .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_min, "key")
-                   .groupBy("record_id").agg(F.min("key_label").alias("offered")))
-        hooked = (labels.join(offered, "record_id", "left")
-                  .select("record_id", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        # Jump through the previous round's staged labels: still ids of the same
-        # component, and reading them avoids computing ``hooked`` twice.
-        parent = labels.select(F.col("record_id").alias("parent"), F.col("label").alias("grand"))
-        jumped = (hooked.alias("h").join(parent.alias("p"), F.col("h.label") == F.col("p.parent"), "left")
-                  .select("record_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        labels = stage_at(jumped, f"{run}/round-{i}")
-        delete_own(spark, f"{run}/round-{i - 1}")
-        # Labels only ever decrease, so an unchanged exact sum means no label changed.
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"identity linking did not converge in {max_iterations} rounds")
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-
-
-def link_person_identities(records: DataFrame) -> DataFrame:
-    """Group records sharing an e-mail, phone or cell, transitively."""
     spark = records.sparkSession
-    nodes = records.select("record_id").distinct()
-    # Staged once: every propagation round re-reads the edges.
-    edges_path = f"{shared_dir(spark)}/personae/staging/{fresh_name('identity-edges')}"
+    run = f"{shared_dir(spark)}/personae/staging/{fresh_name('identities')}"
     try:
-        labels = connected_components(nodes, stage_at(identity_edges(records), edges_path))
+        keys = stage_at(identity_edges(records), f"{run}/keys")
+        smallest = stage_at(keys.groupBy("key").agg(F.min("record_id").alias("smallest")), f"{run}/smallest")
+        groups = connected_components(keys.join(smallest, "key").select("record_id", "smallest"))
     finally:
-        delete_own(spark, edges_path)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("record_id", F.col("label").alias("person_key"), "group_size"))
+        delete_own(spark, run)
+    labels = (records.select("record_id").distinct().join(groups, F.col("record_id") == F.col("node"), "left")
+              .select("record_id", F.coalesce("component", "record_id").alias("person_key")))
+    sizes = stage(labels.groupBy("person_key").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
+    return labels.join(sizes, "person_key").select("record_id", "person_key", "group_size")
 
 
 def fuzzy_name_clusters(users: DataFrame) -> DataFrame:

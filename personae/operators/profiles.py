@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from personae import schemas
 from personae.functions.columns import count_where, same_label, strip_space
-from personae.operators.joins import checked_small
+from personae.sources.storage import stage
 
 
 def country_age_stats(users: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def duplicate_user_rows(users: DataFrame) -> DataFrame:
     repeated = (people.select(_row_hash(people).alias("h")).groupBy("h").count()
                 .where(F.col("count") >= 2).select("h"))
     candidates = people.withColumn("h", _row_hash(people)).join(
-        checked_small(repeated, "repeated-row-hashes"), "h", "left_semi")
+        stage(repeated, "repeated-row-hashes"), "h", "left_semi")
     return (candidates.groupBy(*schemas.USER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_name", "last_name", "email", "country", "birth_date", "copies"))
@@ -139,7 +139,7 @@ def duplicate_user_rows(users: DataFrame) -> DataFrame:
 
 # A well-formed e-mail: one '@' with text before it, no white space, and a
 # '.' after the '@' that is neither right after it nor last.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def _has_digit(c: str):

@@ -4,8 +4,8 @@
 :mod:`personae.sources.tables`).  Jobs that publish or stage tables keep
 them under a workspace in the shared folder named by
 ``spark.checkpoint.dir``; the published people table of a data folder is a
-catalog table in its own database, first registered over the folder's
-existing ``users_names_data`` (the table a previous load left behind).
+catalog table of each job in the folder's own database, first registered over
+the existing ``users_names_data`` (the table a previous load left behind).
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from personae.operators import approx, batches, enrich, models, people, profiles
 from personae.plans import loads, report_sql
 from personae.session import apply_defaults, database_for, workspace
 from personae.sources import payloads as payload_src, records as record_src, table_store, tables
-from personae.sources.storage import exists
 
 
 def _users(spark, d):
@@ -40,13 +39,15 @@ def _responses(spark, d):
     return tables.read_name_responses(spark, d)
 
 
-def published_table(spark: SparkSession, data_dir: str) -> str:
-    """Catalog name of the people table of ``data_dir``, registered on first use."""
-    name = f"{database_for(data_dir)}.users_names_data"
-    if table_store.table_location(spark, name) is None:
-        existing = tables.table_path(data_dir, "users_names_data")
-        if exists(spark, existing):
-            table_store.register_table(spark, name, schemas.USERS, existing)
+def published_table(spark: SparkSession, data_dir: str, job: str = "reports") -> str:
+    """Catalog name of the people table that ``job`` publishes for ``data_dir``.
+
+    Each job has a table of its own, so that none reads what another one wrote.  It
+    starts as the folder's ``users_names_data`` and keeps its versions across sessions.
+    """
+    name = f"{database_for(data_dir)}.users_names_data_{job}"
+    table_store.open_table(spark, name, schemas.USERS, f"{workspace(spark, data_dir)}/tables",
+                           tables.table_path(data_dir, "users_names_data"))
     return name
 
 
@@ -291,14 +292,14 @@ def batch_load_metrics(spark, data_dir):
 def load_users(spark, data_dir):
     apply_defaults(spark)
     return loads.load_users(tables.read_payloads(spark, data_dir), tables.read_name_responses(spark, data_dir),
-                            published_table(spark, data_dir), f"{workspace(spark, data_dir)}/tables")
+                            published_table(spark, data_dir, "load_users"), f"{workspace(spark, data_dir)}/tables")
 
 
 def load_users_from_records(spark, data_dir):
     apply_defaults(spark)
     return loads.load_users_from_records(tables.read_records(spark, data_dir),
                                          tables.read_name_responses(spark, data_dir),
-                                         published_table(spark, data_dir), f"{workspace(spark, data_dir)}/tables")
+                                         published_table(spark, data_dir, "load_records"), f"{workspace(spark, data_dir)}/tables")
 
 
 def append_batch_history(spark, data_dir):
@@ -312,11 +313,11 @@ def quarantine_by_reason(spark, data_dir):
 
 
 def upsert_people_by_email(spark, data_dir):
-    """Merge the landed people into the folder's people table and publish the result."""
+    """Merge the landed people into the published people table and publish the result."""
     apply_defaults(spark)
-    table = published_table(spark, data_dir)
+    table = published_table(spark, data_dir, "upsert")
     lookup = enrich.build_prediction_lookup(tables.read_name_responses(spark, data_dir))
-    return loads.upsert_people_by_email(tables.read_users(spark, data_dir), tables.read_records(spark, data_dir),
+    return loads.upsert_people_by_email(spark.table(table), tables.read_records(spark, data_dir),
                                         lookup, table, f"{workspace(spark, data_dir)}/tables")
 
 

@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from personae import schemas
 from personae.functions.columns import count_where, normalise_email
 from personae.operators.enrich import ANSWER, PAIR, pair_status, with_pair_status
-from personae.operators.joins import BROADCAST_MAX_ROWS, checked_small
 from personae.session import fresh_name, shared_dir
 from personae.sources import table_store
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
 from personae.sources.records import (bad_birth_date, distinct_record_leaves, missing_paths,
                                       person_columns)
-from personae.sources.storage import delete_own, exists, stage
+from personae.sources.storage import delete_own, exists, size_in_bytes, stage, stage_at
 
 SUMMARY = ("outcome string, records_fetched bigint, records_enriched bigint, rows_saved bigint, "
            "columns_saved bigint, bad_payloads bigint, records_missing_fields bigint, "
            "bad_birth_dates bigint, conflicting_pairs bigint, unenriched_records bigint")
 
 
+# Compressed size of a pair table that every task may hold.
+BROADCAST_MAX_BYTES = 32 << 20
+
+
 def checked_rows(leaves: DataFrame, status: DataFrame, keep: list[str]) -> DataFrame:
     """Person rows with the 20 table columns and every record-level check flag."""
     rows = leaves.select(*keep, *person_columns(),
@@ -39,17 +42,17 @@ def checked_rows(leaves: DataFrame, status: DataFrame, keep: list[str]) -> DataF
 
 
 def checked_records(records: DataFrame, status: DataFrame, keep: list[str],
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """:func:`checked_rows` for landed records, de-duplicated by record_id.
 
-    ``status`` is the staged pair table.  When its row count is within
-    ``max_broadcast_rows`` it is broadcast and the rows never move for the
+    ``status`` is the staged pair table.  When its files are within
+    ``max_broadcast_bytes`` it is broadcast and the rows never move for the
     join.  Beyond that, only (record_id, name pair) keys go through the join
     with the pair table; the answers come back by record_id, and the full
     rows, already hash-partitioned by record_id by the de-duplication, join
     them without moving again.  Either way full rows cross the network once.
     """
-    if status.count() <= max_broadcast_rows:
+    if size_in_bytes(status) <= max_broadcast_bytes:
         return checked_rows(distinct_record_leaves(records), F.broadcast(status), keep)
     leaves = distinct_record_leaves(records)
     # A narrow de-duplication (ids and names only) feeds the pair join.
@@ -132,13 +135,22 @@ HISTORY_COLUMNS = ["batch_id", "record_id", *schemas.USER_COLUMNS]
 CHECK_NAMES = ["missing_fields", "bad_birth_dates", "unenriched", "conflicts"]
 
 
+def _add_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Add the rows whose ``keys`` aren't at ``path`` yet, as one new folder there."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
+    if not rows.isEmpty():
+        stage_at(rows.hint("rebalance"), f"{path}/added={fresh_name('rows')}")
+
+
 def append_batch_history(records: DataFrame, responses: DataFrame, history_path: str,
                          quarantine_path: str) -> DataFrame:
     """Append each run that passes every check to the history table; quarantine the rest.
 
-    The history is partitioned by batch_id and each run's partition is
-    written with dynamic overwrite, so a re-run (or a retry after a crash)
-    replaces rather than duplicates; runs already in the history are skipped.
+    Records already in the history are skipped one by one, so a re-run adds nothing
+    and a record that lands late joins its run.  Each call adds one folder of few
+    files, however many runs it holds; one that breaks off leaves no rows behind.
     """
     spark = records.sparkSession
     run = _run_folder(spark, "batch-history")
@@ -157,15 +169,9 @@ def append_batch_history(records: DataFrame, responses: DataFrame, history_path:
         per_run = stage(per_batch.select("batch_id", "records", reasons.alias("reasons")), "batch-checks")
 
         passing = per_run.where(F.size("reasons") == 0).select("batch_id")
-        if exists(spark, history_path):
-            done = spark.read.parquet(history_path).select("batch_id").distinct()
-            passing = passing.join(done, "batch_id", "left_anti")
-        (checked.join(passing, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(history_path))
-        (per_run.where(F.size("reasons") > 0)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine_path))
+        rows = checked.join(passing, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
+        _add_new(rows, history_path, ["batch_id", "record_id"])
+        _add_new(per_run.where(F.size("reasons") > 0), quarantine_path, ["batch_id", "records", "reasons"])
     finally:
         delete_own(spark, run)
     ok = F.size("reasons") == 0
@@ -215,9 +221,7 @@ def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFra
     existing = users.select(*schemas.USER_COLUMNS)
     key = normalise_email("email")
     kept_null = existing.where(F.col("email").isNull())
-    # The landed people are usually far fewer than the table: their keys are
-    # broadcast when small enough, so the table is filtered without a shuffle.
-    incoming = checked_small(source.select(F.col("email").alias("__k")), "upsert-emails")
+    incoming = source.select(F.col("email").alias("__k"))
     kept = (existing.where(F.col("email").isNotNull()).withColumn("__k", key)
             .join(incoming, "__k", "left_anti").drop("__k"))
     merged = kept_null.unionByName(kept).unionByName(source)

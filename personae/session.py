@@ -77,15 +77,20 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _folder_key(data_dir: str) -> str:
+    """A short name for a data folder; a URI is taken as it is, a local path from the root."""
+    full = data_dir if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """A folder in the shared folder that belongs to one input data folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/personae/{key}"
+    return f"{shared_dir(spark)}/personae/{_folder_key(data_dir)}"
 
 
 def database_for(data_dir: str) -> str:
     """Catalog database holding the published tables of one data folder."""
-    return "people_" + hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return "people_" + _folder_key(data_dir)
 
 
 def fresh_name(prefix: str) -> str:

@@ -11,17 +11,47 @@ one and such an element becomes a row of NULLs.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from personae import schemas
 from personae.sources.records import person_columns, person_leaves
 
 
+def _text_fields(schema: T.StructType) -> list[str]:
+    """Names of all text fields, at any depth."""
+    return sorted({name for f in schema.fields
+                   for name in (_text_fields(f.dataType) if isinstance(f.dataType, T.StructType)
+                                else [f.name] if isinstance(f.dataType, T.StringType) else [])})
+
+
+# A bare number as the value of a text field.  Within a string, the quote after
+# the name would be escaped, so only real fields match.
+_BARE_NUMBER = (rf'("(?:{"|".join(_text_fields(schemas.PERSON))})"\s*:\s*)'
+                r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
+
+
+def _quoted_body() -> Column:
+    """The body with numbers in text fields quoted, so parsing keeps them as written."""
+    return F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
+
+
 def _typed_results() -> Column:
-    return F.from_json("body", schemas.TYPED_ENVELOPE).getField("results")
+    return F.from_json(_quoted_body(), schemas.TYPED_ENVELOPE).getField("results")
+
+
+def _text_results(body: Column | str = "body") -> Column:
+    return F.from_json(body, schemas.ENVELOPE).getField("results")
 
 
-def _text_results() -> Column:
-    return F.from_json("body", schemas.ENVELOPE).getField("results")
+def _is_json_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    The parsers read one value and ignore what follows it.  Within brackets, text
+    after the value is an error, and as a field's value a second element is one too.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.json_object_keys(body).isNotNull() & alone.isNotNull() & as_value.isNotNull()
 
 
 def payload_reason() -> Column:
@@ -34,7 +64,7 @@ def payload_reason() -> Column:
     """
     body = F.col("body")
     return (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-            .when(body.isNull() | F.json_object_keys(body).isNull(), F.lit("unreadable"))
+            .when(body.isNull() | ~_is_json_object(body), F.lit("unreadable"))
             .when(_typed_results().isNull() & _text_results().isNull(), F.lit("no_results")))
 
 
@@ -54,7 +84,7 @@ def classify_payloads(payloads: DataFrame, keep: list[str] | None = None) -> Dat
     """
     keep = keep or ["payload_id", "batch_id", "status"]
     typed = _typed_results()
-    per_element = F.transform(_text_results(), lambda e: F.from_json(e, schemas.PERSON))
+    per_element = F.transform(_text_results(_quoted_body()), lambda e: F.from_json(e, schemas.PERSON))
     return payloads.select(*keep, payload_reason().alias("reason"),
                            F.when(typed.isNotNull(), typed).otherwise(per_element).alias("results"))
 

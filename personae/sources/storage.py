@@ -18,6 +18,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole: readers see the old text or the new one."""
+    fs, target = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{fresh_name('new')}")
+    out = fs.create(fresh, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None if there is none."""
+    if not exists(spark, path):
+        return None
+    return "\n".join(r["value"] for r in spark.read.text(path).collect())
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """Size of a staged table's files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging output)."""
     fs, p = _fs_path(spark, path)

@@ -1,7 +1,8 @@
 """Publishing a table all or nothing.
 
-Every publish writes a complete new version folder, then switches the
-catalog table to it with one ``ALTER TABLE ... SET LOCATION``.  Readers see
+Every publish writes a complete new version folder, then names it in a pointer
+file beside the versions, replaced in one rename, and points the catalog table
+at it.  A later session finds the current version through the pointer.  Readers see
 either the old rows or the new ones; a failed or interrupted write leaves
 the old version in place because nothing points at the half-written folder.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from personae import schemas
 from personae.session import fresh_name
+from personae.sources.storage import exists, read_text, write_text
 
 
 def _quote(path: str) -> str:
@@ -45,6 +47,33 @@ def new_version_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table.split('.')[-1]}/{fresh_name(f'v{int(time.time() * 1000)}')}"
 
 
+def pointer_path(root: str, table: str) -> str:
+    """The file that names the current version of a table, beside its version folders."""
+    return f"{root.rstrip('/')}/{table.split('.')[-1]}.current"
+
+
+def point_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+    """Let the catalog table read the version at ``path``."""
+    if table_location(spark, table) is None:
+        register_table(spark, table, schema, path)
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def open_table(spark: SparkSession, table: str, schema: T.StructType, root: str, first: str) -> None:
+    """Make the catalog table read the version published last, by whatever session.
+
+    Before any version was published it reads the files at ``first``, if there are any.
+    """
+    current = read_text(spark, pointer_path(root, table))
+    location = table_location(spark, table)
+    if current and (location is None or location.removeprefix("file:") != current.removeprefix("file:")):
+        point_table(spark, table, schema, current)
+    elif location is None and exists(spark, first):
+        register_table(spark, table, schema, first)
+
+
 def declare_table(spark: SparkSession, table: str, schema: T.StructType, root: str) -> str:
     """Create ``table`` empty (with its columns) if it is missing; return its location."""
     loc = table_location(spark, table)
@@ -62,13 +91,8 @@ def publish(df: DataFrame, table: str, root: str, schema: T.StructType | None =
     schema = schema or df.schema
     path = new_version_path(root, table)
     df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(path)
-    if table_location(spark, table) is None:
-        register_table(spark, table, schema, path)
-    else:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    write_text(spark, pointer_path(root, table), path)
+    point_table(spark, table, schema, path)
     return path
 
 
-def read_published(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)

@@ -10,7 +10,7 @@ once and joined to each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from personae import schemas
@@ -19,7 +19,6 @@ from personae.operators.enrich import ANSWER, PAIR, usable_responses
 from personae.plans.loads import CHECK_NAMES, checked_rows
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
 from personae.sources.records import RECORD_KEYS, person_columns, person_leaves
-from personae.sources.storage import exists, stage
 from personae.streaming.sinks import batch_writer, read_epochs, run_until_caught_up, write_epoch
 
 USERS_WITH_ID = T.StructType([T.StructField("record_id", T.LongType()), *schemas.USERS.fields])
@@ -112,51 +111,53 @@ def stream_records_to_users(records: DataFrame, status: DataFrame, sink: str, qu
 
 # --- hourly counts -----------------------------------------------------------------------
 
-HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()),
-                       T.StructField("window_end", T.TimestampType()),
-                       T.StructField("country", T.StringType()),
-                       T.StructField("records", T.LongType())])
+FIRST_DELIVERY = T.StructType([T.StructField("record_id", T.LongType()),
+                               T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("fetched_at", T.TimestampType()),
+                               T.StructField("country", T.StringType())])
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("arrived_at", "fetched_at", "country")).alias("f")
+    return rows.groupBy("record_id").agg(first).select("record_id", "f.*")
 
 
 def stream_hourly_record_counts(records: DataFrame, sink: str, checkpoint: str,
                                 grace_hours: int = 24, bounded_state: bool = False) -> None:
-    """Records per UTC fetch hour and country, each record once by its first arrival.
-
-    A delivery landing more than ``grace_hours`` after its hour ends is
-    dropped before de-duplication.  Later copies land later still, so a
-    record is counted exactly when its first delivery is in time, whichever
-    copy the de-duplication happens to keep.
-
-    With ``bounded_state`` the de-duplication runs within a watermark on the
-    fetch time, ``grace_hours`` + 1 behind the newest fetch seen: once a
-    record fetched later than that has landed, any further copy of an older
-    record would land past its grace too, so its state can go.  This relies
-    on records landing after they were fetched; without it every record_id
-    stays in the state.
+    """Collect the first delivery of each record for :func:`hourly_counts_result`.
+
+    Each micro-batch adds the earliest delivery it holds of each record; the first
+    of all is settled when the counts are read.  So no state is kept, and copies
+    that differ or arrive out of order can't change which one counts.
+
+    With ``bounded_state``, deliveries past their grace and copies within a
+    watermark on the fetch time are dropped on the stream, which keeps the sink
+    small where copies are frequent and alike.
     """
-    hours = (records.select("record_id", "fetched_at", "arrived_at",
-                            F.col("user.location.country").alias("country"))
-             .withColumn("w", F.window("fetched_at", "1 hour"))
-             .where(F.col("arrived_at") <= F.col("w.end") + F.make_dt_interval(hours=F.lit(grace_hours))))
+    rows = records.select("record_id", "arrived_at", "fetched_at", F.col("user.location.country").alias("country"))
     if bounded_state:
-        hours = (hours.withWatermark("fetched_at", f"{grace_hours + 1} hours")
-                 .dropDuplicatesWithinWatermark(["record_id"]))
-    else:
-        hours = hours.dropDuplicates(["record_id"])
+        rows = (rows.where(_in_time(grace_hours)).withWatermark("fetched_at", f"{grace_hours + 1} hours")
+                .dropDuplicatesWithinWatermark(["record_id"]))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.groupBy(F.col("w.start").alias("window_start"),
-                                  F.col("w.end").alias("window_end"), "country")
-                    .agg(F.count(F.lit(1)).alias("records")), sink, epoch_id)
+        write_epoch(_first_deliveries(batch), sink, epoch_id)
+
+    run_until_caught_up(rows.writeStream.foreachBatch(process), checkpoint)
+
 
-    run_until_caught_up(hours.writeStream.foreachBatch(process), checkpoint)
+def _in_time(grace_hours: int) -> Column:
+    """Whether a delivery arrived within the grace after the end of its hour of fetching."""
+    end = F.date_trunc("hour", "fetched_at") + F.make_dt_interval(hours=F.lit(grace_hours + 1))
+    return F.col("arrived_at") <= end
 
 
-def hourly_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Fold the per-epoch increments into the final hourly counts."""
-    return (read_epochs(spark, sink, HOURLY)
-            .groupBy("window_start", "window_end", "country")
-            .agg(F.sum("records").cast("bigint").alias("records")))
+def hourly_counts_result(spark: SparkSession, sink: str, grace_hours: int = 24) -> DataFrame:
+    """Records per UTC fetch hour and country, each once, if its first delivery was in time."""
+    start = F.date_trunc("hour", "fetched_at")
+    return (_first_deliveries(read_epochs(spark, sink, FIRST_DELIVERY)).where(_in_time(grace_hours))
+            .groupBy(start.alias("window_start"), "country").agg(F.count(F.lit(1)).alias("records"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "country", "records"))
 
 
 # --- running prediction accuracy ---------------------------------------------------------
@@ -214,43 +215,22 @@ def _newest_per_pair(df: DataFrame) -> DataFrame:
                     F.col("n.requested_at").alias("requested_at")))
 
 
-def stream_prediction_lookup(responses: DataFrame, table: str, checkpoint: str,
-                             buckets: int = 64) -> None:
+def stream_prediction_lookup(responses: DataFrame, table: str, checkpoint: str, buckets: int | None = None) -> None:
     """Upsert the newest usable answer per name pair into ``table`` as responses arrive.
 
-    The table is partitioned into ``buckets`` hash buckets of the pair.  Each
-    micro-batch reads only the buckets its pairs fall in, keeps the newest
-    answer per pair (latest requested_at, then highest response_id) over the
-    stored and the new rows, and overwrites just those buckets.  Keeping the
-    newest is idempotent, so a replayed or half-written micro-batch leaves
-    the same table, whatever order responses arrive in.
+    Each micro-batch adds its newest answer per pair (latest requested_at, then
+    highest response_id) in a folder of its own, in ``buckets`` files if given; a
+    replay replaces that folder.  Stored answers are never touched, so the table is
+    whole wherever the stream stops.  :func:`prediction_lookup_result` settles the
+    newest answer over all micro-batches, whatever order they came in.
     """
-    spark = responses.sparkSession
-
     def process(batch: DataFrame, epoch_id: int) -> None:
-        newest = _newest_per_pair(usable_responses(batch)).withColumn("bucket", _bucket(buckets))
-        touched = stage(newest, "lookup-increment")
-        if exists(spark, table):
-            stored = (spark.read.schema(LATEST_BUCKETED).parquet(table)
-                      .join(touched.select("bucket").distinct(), "bucket", "left_semi"))
-            touched = touched.unionByName(stored)
-        merged = stage(_newest_per_pair(touched.drop("bucket")).withColumn("bucket", _bucket(buckets)),
-                       "lookup-merged")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        newest = _newest_per_pair(usable_responses(batch))
+        write_epoch(newest.repartition(buckets, *PAIR) if buckets else newest, table, epoch_id)
 
     run_until_caught_up(responses.writeStream.foreachBatch(process), checkpoint)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")
-
-
-LATEST_BUCKETED = T.StructType([*LATEST.fields, T.StructField("bucket", T.IntegerType())])
-
-
 def prediction_lookup_result(spark: SparkSession, table: str) -> DataFrame:
     """The upserted lookup table: one row per name pair."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], LATEST)
-    return spark.read.schema(LATEST_BUCKETED).parquet(table).drop("bucket")
+    return _newest_per_pair(read_epochs(spark, table, LATEST))

@@ -61,10 +61,14 @@ def test_resolve_names_once_per_pair(spark):
     recs = records_frame(spark, [(i, 0, person()) for i in range(1, 6)]
                          + [(9, 0, person(first="Bo", last="Beck")), (10, 0, person(first=None))])
 
+    calls = spark.sparkContext.accumulator(0)
+
     def scorer(first, last):
+        calls.add(1)
         return 200, answer(first, last)
 
     out = enrich.resolve_names(enrich.record_names(recs), scorer, max_concurrent=2).collect()
+    assert calls.value == 2
     assert sorted((x.first_name, x.last_name, x.status) for x in out) == [("Ana", "Ames", 200), ("Bo", "Beck", 200)]
 
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from personae import schemas
-from personae.plans import loads
-from personae.session import shared_dir
+from personae.plans import jobs, loads
+from personae.session import shared_dir, workspace
 from personae.sources import table_store
+from personae.sources.payloads import read_person_batches
 from tests.payload_samples import answer, body, payload_rows, person, response_rows
 from tests.test_ingest import records_frame
 
@@ -150,7 +151,7 @@ def test_checked_records_same_either_way(spark, small_dir):
     records = tables.read_records(spark, small_dir)
     status = pair_status(tables.read_name_responses(spark, small_dir))
     broadcast = loads.checked_records(records, status, ["record_id"])
-    keyed = loads.checked_records(records, status, ["record_id"], max_broadcast_rows=0)
+    keyed = loads.checked_records(records, status, ["record_id"], max_broadcast_bytes=0)
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, keyed.collect()), key=str)
 
 
@@ -163,3 +164,58 @@ def test_load_removes_only_its_own_intermediates(spark, table, scratch_dir):
     assert not any(name.startswith("load-users-") for name in after - before)
     assert before <= after
     assert os.path.isdir(table_store.table_location(spark, table).replace("file:", ""))
+
+
+# Made-up bodies that hold a readable object but aren't one.
+@pytest.mark.parametrize("text", ['{"results": []} trailing', "{'results': []}", '{"results": []}, {"a": 1}',
+                                  '] {"results": []}', '{"results": []}{}'])
+def test_text_around_an_object_is_unreadable(spark, table, scratch_dir, text):
+    out = run(spark, table, scratch_dir, [text, body(person())])
+    assert (out["outcome"], out["bad_payloads"]) == ("failed", 1)
+    assert table_rows(spark, table) == [OLD_ROW]
+
+
+def test_numbers_keep_their_text(spark):
+    raw = body(person(postcode=1, number=2)).replace('"postcode": 1', '"postcode": 4021.50').replace('"number": 2', '"number": 1e3')
+    for text in (raw, raw.replace('"results": [', '"results": ["no person", ')):
+        row = [r for r in read_person_batches(payloads(spark, [text])).collect() if r.first_name][0]
+        assert (row.postcode, row.address) == ("4021.50", "1e3 Elm Road")
+
+
+def test_late_record_joins_its_run_once(spark, scratch_dir):
+    recs = records_frame(spark, [(i, 0, person()) for i in range(1, 9)])
+    recs = recs.withColumn("batch_id", F.col("record_id") % 4)
+    hist, quar = f"{scratch_dir}/history", f"{scratch_dir}/quarantine"
+    answers = responses(spark, GOOD_ANSWERS)
+    loads.append_batch_history(recs.where("record_id != 5"), answers, hist, quar)
+    for _ in range(2):
+        summary = loads.append_batch_history(recs, answers, hist, quar).collect()
+        stored = spark.read.parquet(hist)
+        assert sorted(r.record_id for r in stored.collect()) == list(range(1, 9))
+        assert {r.batch_id: r.rows_appended for r in summary} == {0: 2, 1: 2, 2: 2, 3: 2}
+    # One folder for each call that had something to add, not one for each run.
+    assert len([d for d in os.listdir(hist) if d.startswith("added=")]) == 2
+
+
+def test_failed_merge_keeps_the_old_table(spark, table, scratch_dir):
+    recs = records_frame(spark, [(1, 0, person())])
+    broken = F.udf(lambda x: 1 / 0, "string")
+    lookup = spark.createDataFrame([("Ana", "Ames", "female", 30.0, 0.95)], "first_name string, last_name string, "
+                                   "predicted_gender string, predicted_gender_score double, "
+                                   "predicted_gender_probabilityCalibrated double")
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        loads.upsert_people_by_email(spark.table(table), recs, lookup.withColumn("predicted_gender", broken("first_name")),
+                                     table, scratch_dir)
+    assert table_rows(spark, table) == [OLD_ROW]
+
+
+def test_upsert_keeps_rows_published_before_and_a_later_session_finds_them(spark, small_dir):
+    table = jobs.published_table(spark, small_dir, "upsert")
+    root = f"{workspace(spark, small_dir)}/tables"
+    before = spark.table(table)
+    table_store.publish(before.unionByName(spark.createDataFrame([OLD_ROW], schemas.USERS)), table, root, schemas.USERS)
+    merged = jobs.upsert_people_by_email(spark, small_dir)
+    assert merged.where("first_name = 'Old' and last_name = 'Row'").count() == 1
+    # A new session starts without the catalog entry.
+    spark.sql(f"DROP TABLE {table}")
+    assert spark.table(jobs.published_table(spark, small_dir, "upsert")).count() == merged.count()

@@ -60,7 +60,7 @@ def test_payload_type_drift_matches_python(spark, data_root, folder):
 def test_published_table_is_the_enriched_batch(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     summary = jobs.load_users(spark, d).first()
-    table = jobs.published_table(spark, d)
+    table = jobs.published_table(spark, d, "load_users")
     if summary.outcome != "published":
         assert summary.rows_saved == 0
         return
@@ -82,5 +82,5 @@ def test_records_load_round_trip(spark, data_root):
         return
     enriched = jobs.enrich_records(spark, d).drop("first_name", "last_name")
     expected = jobs.flatten_records(spark, d).join(enriched, "record_id").select(*schemas.USER_COLUMNS)
-    ok, msg = same_rows(spark_rows(spark.table(jobs.published_table(spark, d))), spark_rows(expected))
+    ok, msg = same_rows(spark_rows(spark.table(jobs.published_table(spark, d, "load_records"))), spark_rows(expected))
     assert ok, msg
