@@ -121,6 +121,9 @@ def verified_links(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarra
     """
     least, sizes = least_matches(threshold), np.array([len(s) for s in sets])
     group, links, done = np.arange(len(ids)), [], np.zeros(len(ids), bool)
+    # Sets as places in one vocabulary, so that a table of flags tells what two have in common.
+    places = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    in_one = np.zeros(sum(sizes), np.int64)
     typical = (signatures[:, None] == signatures[None, :32]).sum(axis=(1, 2))
     for one in np.argsort(-typical, kind="stable"):
         done[one] = True
@@ -137,11 +140,14 @@ def verified_links(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarra
             matches += (signatures[rest, seen:checked] == signatures[one, seen:checked]).sum(axis=1)
             keep = matches >= needed
             rest, matches, seen = rest[keep], matches[keep], checked
-        for other in rest:
-            if group[other] == group[one]:
-                continue
-            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if 100 * shared >= round(100 * threshold) * (sizes[one] + sizes[other] - shared):
+        if not len(rest):
+            continue
+        in_one[places[one]] = 1
+        starts = np.cumsum(sizes[rest]) - sizes[rest]
+        shared = np.add.reduceat(in_one[np.concatenate([places[i] for i in rest])], starts)
+        in_one[places[one]] = 0
+        for other in rest[100 * shared >= round(100 * threshold) * (sizes[one] + sizes[rest] - shared)]:
+            if group[other] != group[one]:
                 links.append((int(ids[one]), int(ids[other])))
                 group[group == group[other]] = group[one]
     return links
