@@ -1,10 +1,14 @@
 """Byte-level BPE encoding and decoding with a ``.tiktoken`` rank file.
 
-The pairs of a pre-token wait in buckets, one per merge rank.  A two-level bitmap
-marks the buckets in use, so finding the lowest set bit gives the next rank at
-once.  Buckets hold positions in a linked list of symbols; entries whose pair has
-changed since are skipped.  Time grows with the length times its logarithm, so
-pre-tokens of millions of bytes are no problem.
+Pairs of neighbouring symbols wait in buckets, one per merge rank.  A two-level
+bitmap marks the buckets in use, so finding the lowest set bit gives the next rank
+at once.  Buckets hold positions in a linked list of symbols; entries whose pair has
+changed since are skipped.
+
+One queue serves all new pre-tokens of a batch, so a rank merges in thousands of
+them in one step.  Those where the order within the pre-token matters, because a
+rank occurs twice or a merge makes a lower one possible, get a queue of their own.
+Its time grows with the length times its logarithm, however long the pre-token.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from personae.llm.text import RecentCache, map_rows
+from personae.llm.text import map_rows
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Code points of the Unicode property White_Space.
@@ -27,6 +31,9 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A space within a run of white space, or ending a run that ends the text: no pre-token starts there.
 INNER_SPACE = re.compile(f"[{WHITE_SPACE}] (?:[{WHITE_SPACE}]|\\Z)")
 BLOCK_BITS = 8
+NO_RANK = np.iinfo(np.int32).max
+# These bound the memory of a Python worker.
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 4_000, 200_000, 700_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,42 +41,59 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+class RankBuckets:
+    """Buckets of entries by rank, with a bitmap of the buckets in use and one of the blocks in use."""
+
+    def __init__(self):
+        self.buckets: dict[int, list] = {}
+        self.blocks: dict[int, int] = {}
+        self.used = 0
+
+    def open(self, rank: int) -> list:
+        """The bucket of a rank, marked as in use."""
+        bucket = self.buckets.get(rank)
+        if bucket is None:
+            bucket = self.buckets[rank] = []
+            block = rank >> BLOCK_BITS
+            self.blocks[block] = self.blocks.get(block, 0) | 1 << (rank & 255)
+            self.used |= 1 << block
+        return bucket
+
+    def lowest(self) -> int:
+        block = (self.used & -self.used).bit_length() - 1
+        bits = self.blocks[block]
+        return block << BLOCK_BITS | (bits & -bits).bit_length() - 1
+
+    def close(self, rank: int) -> list:
+        """Remove and return the bucket of the lowest rank."""
+        block = rank >> BLOCK_BITS
+        self.blocks[block] &= self.blocks[block] - 1
+        if not self.blocks[block]:
+            self.used &= self.used - 1
+        return self.buckets.pop(rank)
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token: always the pair of lowest rank merges, the leftmost first."""
     n = len(piece)
     ends = list(range(1, n + 1))  # of the symbol that starts there, 0 once it is merged away
     before = list(range(-1, n))
-    buckets: dict[int, list[int]] = {}
-    blocks: dict[int, int] = {}
-    used = 0
+    queue = RankBuckets()
 
     def push(start: int) -> None:
-        nonlocal used
         middle = ends[start]
         rank = ranks.get(piece[start:ends[middle]]) if middle < n else None
-        if rank is None:
-            return
-        if rank in buckets:
-            heappush(buckets[rank], start)
-            return
-        buckets[rank] = [start]
-        block = rank >> BLOCK_BITS
-        blocks[block] = blocks.get(block, 0) | 1 << (rank & 255)
-        used |= 1 << block
+        if rank is not None:
+            heappush(queue.open(rank), start)
 
     for i in range(n - 1):
         push(i)
-    while used:
-        block = (used & -used).bit_length() - 1
-        bits = blocks[block]
-        rank = block << BLOCK_BITS | (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
+    while queue.used:
+        rank = queue.lowest()
+        bucket = queue.buckets[rank]
         start = heappop(bucket)
         if not bucket:
-            del buckets[rank]
-            blocks[block] = bits = bits & (bits - 1)
-            if not bits:
-                used &= used - 1
+            queue.close(rank)
         middle = ends[start]
         if not middle or middle == n or ranks.get(piece[start:ends[middle]]) != rank:
             continue
@@ -81,30 +105,112 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:end]] for i, end in enumerate(ends) if end]
 
 
+class PairRanks:
+    """The rank of every pair of tokens whose bytes together are a token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        self.keys, ranks_of = np.array(sorted(pairs), np.int64).T.copy()
+        self.ranks = ranks_of.astype(np.int32)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs; NO_RANK without one, as for the separator -1."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], np.int32(NO_RANK))
+
+
+def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks) -> list[bytes]:
+    """Ids of many pre-tokens as little-endian unsigned 32-bit integers, all merged through one queue."""
+    single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes + 1)
+    # Each piece is followed by a separator.
+    symbols = np.append(single[np.frombuffer(b" ".join(pieces) + b" ", np.uint8)], np.int32(-1))
+    symbols[np.cumsum(sizes + 1) - 1] = -1
+    after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+    before = after - 2
+    after[-1] = len(symbols) - 1
+    rank_at = np.append(pairs.find(symbols[:-1], symbols[1:]), np.int32(NO_RANK))
+    special = np.zeros(len(pieces) + 1, bool)
+    queue = RankBuckets()
+
+    def push(places: np.ndarray) -> None:
+        own = rank_at[places]
+        order = np.argsort(own, kind="stable")
+        places, own = places[order], own[order]
+        cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]).tolist() if len(own) else []
+        for a, b, rank in zip(cuts, [*cuts[1:], len(own)], own[cuts].tolist()):
+            if rank != NO_RANK:
+                queue.open(rank).append(places[a:b])
+
+    push(np.flatnonzero(rank_at != NO_RANK).astype(np.int32))
+    while queue.used:
+        rank = queue.lowest()
+        bucket = queue.close(rank)
+        at = np.sort(np.concatenate(bucket)) if len(bucket) > 1 else bucket[0]
+        at = at[rank_at[at] == rank]
+        own = piece[at]
+        twice = own[1:][own[1:] == own[:-1]]
+        if len(twice):
+            special[twice] = True
+            at = at[~special[own]]
+        if not len(at):
+            continue
+        gone = after[at]
+        follows, leads = after[gone], before[at]
+        symbols[at], symbols[gone], rank_at[gone] = rank, -2, NO_RANK
+        after[at], before[follows] = follows, at
+        rank_at[at] = pairs.find(symbols[at], symbols[follows])
+        inner = leads >= 0
+        rank_at[leads[inner]] = pairs.find(symbols[leads[inner]], symbols[at[inner]])
+        changed = np.r_[at, leads[inner]]
+        special[piece[changed[rank_at[changed] < rank]]] = True
+        push(changed)
+    left = symbols[:-1] >= 0
+    counts = np.bincount(piece[left], minlength=len(pieces)) * 4
+    ids, ends = symbols[:-1][left].astype("<u4").tobytes(), np.cumsum(counts).tolist()
+    return [np.array(merge_piece(p, ranks), "<u4").tobytes() if odd else ids[a:b]
+            for p, odd, a, b in zip(pieces, special.tolist(), [0, *ends], ends)]
+
+
 class ByteEncoder:
-    """Ids of whole texts; each distinct chunk is split and merged once and remembered."""
+    """Ids of whole texts; each distinct chunk of a batch is split and merged once and remembered."""
 
     def __init__(self, path: str, pattern: str):
         self.ranks = read_ranks(path)
+        self.pairs = PairRanks(self.ranks)
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.pieces = RecentCache(self._encode_piece, 200_000)
-        self.after_space = RecentCache(lambda chunk: self._encode_chunk(" " + chunk), 300_000)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        return np.array(merge_piece(data, self.ranks) if whole is None else [whole], "<u4").tobytes()
-
-    def _encode_chunk(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if INNER_SPACE.search(text):
-            return self._encode_chunk(text)
-        # Every other space starts a pre-token, so what follows it can be encoded on its own.
-        first, *chunks = text.split(" ")
-        return self._encode_chunk(first) + b"".join(map(self.after_space.__getitem__, chunks))
+        self.pieces: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
+
+    def _learn(self, texts: list[str]) -> list[list[str]]:
+        """Split texts into pre-tokens and encode those not met before."""
+        found = [self.pattern.findall(t) for t in texts]
+        new = list({p for pieces in found for p in pieces}.difference(self.pieces))
+        data = [p.encode() for p in new]
+        merged = [d for d in data if d not in self.ranks]
+        ids = dict(zip(merged, merge_pieces(merged, self.ranks, self.pairs))) if merged else {}
+        self.pieces.update((p, ids[d] if d in ids else self.ranks[d].to_bytes(4, "little")) for p, d in zip(new, data))
+        return found
+
+    def _join(self, pieces: list[str]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, pieces))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.after_space) + len(self.pieces) > REMEMBERED:
+            self.pieces, self.after_space = {}, {}
+        # Every space but an inner one starts a pre-token, so what follows it can be encoded on its own.
+        whole = [INNER_SPACE.search(t) is not None for t in texts]
+        new = list({c for t, w in zip(texts, whole) if not w for c in t.split(" ")[1:]}.difference(self.after_space))
+        for i in range(0, len(new), CHUNKS_AT_ONCE):
+            part = new[i:i + CHUNKS_AT_ONCE]
+            self.after_space.update(zip(part, map(self._join, self._learn([" " + c for c in part]))))
+        heads = map(self._join, self._learn([t if w else t.split(" ", 1)[0] for t, w in zip(texts, whole)]))
+        return [head if w else head + b"".join(map(self.after_space.__getitem__, t.split(" ")[1:]))
+                for head, t, w in zip(heads, texts, whole)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -125,7 +231,10 @@ def encode_texts(documents: DataFrame, ranks_file: str, pattern: str = SPLIT_PAT
     """
     def encode(batch: pa.RecordBatch) -> dict:
         encoder = byte_encoder(ranks_file, pattern)
-        encoded = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+        encoded = []
+        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            texts = batch.column("text").slice(i, TEXTS_AT_ONCE).to_pylist()
+            encoded += encoder.encode([t or "" for t in texts])
         bounds = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
         return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
             pa.array(bounds), pa.array(np.frombuffer(b"".join(encoded), np.int32)))}
@@ -136,8 +245,7 @@ def decode_ids(tokens: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the bytes the ids stand for."""
     def decode(batch: pa.RecordBatch) -> dict:
         known, lists = token_bytes(ranks_file), batch.column("ids")
-        pieces = list(map(known.__getitem__, lists.values.to_pylist()))
-        bounds = lists.offsets.to_pylist()
-        return {"doc_id": batch.column("doc_id"), "ids": lists,
-                "decoded": pa.array([b"".join(pieces[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())}
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_pylist()
+        decoded = [b"".join(map(known.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
+        return {"doc_id": batch.column("doc_id"), "ids": lists, "decoded": pa.array(decoded, pa.binary())}
     return map_rows(tokens, decode, "doc_id long, ids array<int>, decoded binary")
