@@ -6,9 +6,8 @@ at once.  Buckets hold positions in a linked list of symbols; entries whose pair
 changed since are skipped.
 
 One queue serves all new pre-tokens of a batch, so a rank merges in thousands of
-them in one step.  Those where the order within the pre-token matters, because a
-rank occurs twice or a merge makes a lower one possible, get a queue of their own.
-Its time grows with the length times its logarithm, however long the pre-token.
+them in one step, at one position in each.  Long pre-tokens get a queue of their
+own, whose time grows with the length times its logarithm, however long they are.
 """
 
 from __future__ import annotations
@@ -32,8 +31,10 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 INNER_SPACE = re.compile(f"[{WHITE_SPACE}] (?:[{WHITE_SPACE}]|\\Z)")
 BLOCK_BITS = 8
 NO_RANK = np.iinfo(np.int32).max
+# Bytes beyond which a pre-token is merged on its own.
+LONG_PIECE = 100
 # These bound the memory of a Python worker.
-TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 4_000, 200_000, 700_000
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 8_000, 200_000, 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -133,7 +134,6 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks)
     before = after - 2
     after[-1] = len(symbols) - 1
     rank_at = np.append(pairs.find(symbols[:-1], symbols[1:]), np.int32(NO_RANK))
-    special = np.zeros(len(pieces) + 1, bool)
     queue = RankBuckets()
 
     def push(places: np.ndarray) -> None:
@@ -151,13 +151,13 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks)
         bucket = queue.close(rank)
         at = np.sort(np.concatenate(bucket)) if len(bucket) > 1 else bucket[0]
         at = at[rank_at[at] == rank]
-        own = piece[at]
-        twice = own[1:][own[1:] == own[:-1]]
-        if len(twice):
-            special[twice] = True
-            at = at[~special[own]]
         if not len(at):
             continue
+        # Only the leftmost pair of a piece merges now: it may make a lower rank possible.
+        later = np.r_[False, piece[at[1:]] == piece[at[:-1]]]
+        if later.any():
+            queue.open(rank).append(at[later])
+            at = at[~later]
         gone = after[at]
         follows, leads = after[gone], before[at]
         symbols[at], symbols[gone], rank_at[gone] = rank, -2, NO_RANK
@@ -166,13 +166,11 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks)
         inner = leads >= 0
         rank_at[leads[inner]] = pairs.find(symbols[leads[inner]], symbols[at[inner]])
         changed = np.r_[at, leads[inner]]
-        special[piece[changed[rank_at[changed] < rank]]] = True
         push(changed)
     left = symbols[:-1] >= 0
     counts = np.bincount(piece[left], minlength=len(pieces)) * 4
     ids, ends = symbols[:-1][left].astype("<u4").tobytes(), np.cumsum(counts).tolist()
-    return [np.array(merge_piece(p, ranks), "<u4").tobytes() if odd else ids[a:b]
-            for p, odd, a, b in zip(pieces, special.tolist(), [0, *ends], ends)]
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class ByteEncoder:
@@ -191,7 +189,9 @@ class ByteEncoder:
         new = list({p for pieces in found for p in pieces}.difference(self.pieces))
         data = [p.encode() for p in new]
         merged = [d for d in data if d not in self.ranks]
-        ids = dict(zip(merged, merge_pieces(merged, self.ranks, self.pairs))) if merged else {}
+        short = [d for d in merged if len(d) <= LONG_PIECE]
+        ids = dict(zip(short, merge_pieces(short, self.ranks, self.pairs))) if short else {}
+        ids |= {d: np.array(merge_piece(d, self.ranks), "<u4").tobytes() for d in merged if len(d) > LONG_PIECE}
         self.pieces.update((p, ids[d] if d in ids else self.ranks[d].to_bytes(4, "little")) for p, d in zip(new, data))
         return found
 
