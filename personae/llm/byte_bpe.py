@@ -34,7 +34,7 @@ NO_RANK = np.iinfo(np.int32).max
 # Bytes beyond which a pre-token is merged on its own.
 LONG_PIECE = 100
 # These bound the memory of a Python worker.
-TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 8_000, 200_000, 1_000_000
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 4_000, 100_000, 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -231,14 +231,12 @@ def encode_texts(documents: DataFrame, ranks_file: str, pattern: str = SPLIT_PAT
     """
     def encode(batch: pa.RecordBatch) -> dict:
         encoder = byte_encoder(ranks_file, pattern)
-        encoded = []
-        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            texts = batch.column("text").slice(i, TEXTS_AT_ONCE).to_pylist()
-            encoded += encoder.encode([t or "" for t in texts])
+        encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
         bounds = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
         return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
             pa.array(bounds), pa.array(np.frombuffer(b"".join(encoded), np.int32)))}
-    return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text"), encode, "doc_id long, ids array<int>")
+    return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text"), encode,
+                    "doc_id long, ids array<int>", rows=TEXTS_AT_ONCE)
 
 
 def decode_ids(tokens: DataFrame, ranks_file: str) -> DataFrame:

@@ -20,8 +20,8 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 
 
 def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | dict], schema: str,
-             start: Callable[[], Callable] | None = None) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``.
+             start: Callable[[], Callable] | None = None, rows: int = 10_000) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``, at most ``rows`` rows at a time.
 
     With ``start``, ``start()`` is called once per task and returns the function
     for that task's batches, so a task can load a model or keep running totals.
@@ -29,8 +29,8 @@ def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | dict
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start() if start else fn
         for batch in batches:
-            if batch.num_rows:
-                out = apply(batch)
+            for i in range(0, batch.num_rows, rows):
+                out = apply(batch.slice(i, rows))
                 yield pa.RecordBatch.from_pydict(out) if isinstance(out, dict) else out
     return df.mapInArrow(run, schema)
 
