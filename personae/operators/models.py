@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from personae.functions.columns import strip_space
-from personae.sources.records import distinct_record_leaves, person_columns
+from personae.sources.records import distinct_record_leaves
 from personae.sources.storage import stage
 
 # Back-off levels: (name, how to derive the key from a name, minimum rows).
@@ -30,9 +30,10 @@ def is_test_row() -> Column:
     return F.col("record_id") % 5 == 0
 
 
-def labelled_rows(records: DataFrame) -> DataFrame:
-    """Distinct flattened records (record_id and the 17 person columns)."""
-    return distinct_record_leaves(records).select("record_id", *person_columns())
+def labelled_rows(records: DataFrame, **leaves: str) -> DataFrame:
+    """Distinct records with the given person leaves under their keywords' names; no other leaf is read."""
+    return (distinct_record_leaves(records, list(leaves.values()))
+            .select("record_id", *[F.col(leaf).alias(name) for name, leaf in leaves.items()]))
 
 
 def _with_level_keys(df: DataFrame, name_col: str) -> DataFrame:
@@ -68,7 +69,7 @@ def train_gender_from_name(records: DataFrame) -> DataFrame:
     'female'.
     """
     label = F.lower(strip_space("gender"))
-    rows = (labelled_rows(records)
+    rows = (labelled_rows(records, first_name="p_first", gender="p_gender")
             .where(F.col("first_name").isNotNull() & label.isin("female", "male"))
             .select("record_id", "first_name", (label == "female").cast("int").alias("y")))
     rows = _with_level_keys(rows, "first_name")
@@ -90,7 +91,7 @@ AGE_SHRINK = 3.0
 
 def predict_age_from_name(records: DataFrame) -> DataFrame:
     """Predict age as the (shrunk) mean training age at the first back-off level of the first name."""
-    rows = (labelled_rows(records)
+    rows = (labelled_rows(records, first_name="p_first", age="p_dob_age")
             .where(F.col("first_name").isNotNull() & F.col("age").isNotNull())
             .select("record_id", "first_name", F.col("age").cast("double").alias("y")))
     rows = _with_level_keys(rows, "first_name")
@@ -120,7 +121,7 @@ def _mode_table(train: DataFrame, key: str) -> DataFrame:
 def predict_nationality_from_name(records: DataFrame) -> DataFrame:
     """Predict the nationality code as the most frequent code at the first
     back-off level of the last name; ``probability`` is that code's share."""
-    rows = (labelled_rows(records)
+    rows = (labelled_rows(records, last_name="p_last", nationality="p_nat")
             .where(F.col("last_name").isNotNull() & F.col("nationality").isNotNull())
             .select("record_id", "last_name", F.col("nationality").alias("y")))
     rows = _with_level_keys(rows, "last_name")

@@ -20,10 +20,15 @@ def flat_with_times(records: DataFrame) -> DataFrame:
             .withColumn("email_key", F.when(F.col("email").isNotNull(), normalise_email("email"))))
 
 
+def records_by_email(records: DataFrame, leaves: list[str] | None = None) -> DataFrame:
+    """Distinct records that have an e-mail, with its normalised form and only the given ``leaves``."""
+    return (distinct_record_leaves(records, ["p_email", *(leaves or [])])
+            .where(F.col("p_email").isNotNull()).withColumn("email_key", normalise_email("p_email")))
+
+
 def latest_record_per_email(records: DataFrame) -> DataFrame:
     """Per normalised e-mail: the newest record (fetched_at, then record_id) and versions seen."""
-    flat = flat_with_times(records).where(F.col("email_key").isNotNull())
-    return (flat.groupBy(F.col("email_key").alias("email"))
+    return (records_by_email(records).groupBy(F.col("email_key").alias("email"))
             .agg(F.max(F.struct("fetched_at", "record_id")).alias("l"),
                  F.count(F.lit(1)).alias("versions_seen"))
             .select("email", F.col("l.record_id").alias("record_id"),
@@ -94,10 +99,9 @@ def people_change_history(records: DataFrame, partitions: int | None = None) ->
 
 def people_new_vs_published(records: DataFrame, users: DataFrame) -> DataFrame:
     """Landed people (by normalised e-mail, in their latest country) new versus published."""
-    flat = flat_with_times(records).where(F.col("email_key").isNotNull())
-    latest = (flat.groupBy("email_key")
-              .agg(F.max(F.struct("fetched_at", "record_id", "country")).alias("l"))
-              .select("email_key", F.col("l.country").alias("country")))
+    latest = (records_by_email(records, ["p_country"]).groupBy("email_key")
+              .agg(F.max(F.struct("fetched_at", "record_id", "p_country")).alias("l"))
+              .select("email_key", F.col("l.p_country").alias("country")))
     published = (users.where(F.col("email").isNotNull())
                  .select(normalise_email("email").alias("email_key")).distinct()
                  .withColumn("published", F.lit(True)))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from personae.operators import profiles, reports
+from personae.operators import models, people, profiles, reports
 from personae.plans import jobs, report_sql
 from personae.sources import tables
 from tests.compare import same_rows, spark_rows
@@ -43,6 +43,14 @@ def test_record_reads_prune_credentials(spark, small_dir):
     assert "login" not in text and "registered" not in text and "password" not in text
 
 
+def test_jobs_read_only_the_person_fields_they_use(spark, small_dir):
+    records = tables.read_records(spark, small_dir)
+    for df in (people.latest_record_per_email(records), people.records_by_email(records, ["p_country"]),
+               models.labelled_rows(records, first_name="p_first", gender="p_gender")):
+        text = plan_text(df)
+        assert "phone" not in text and "postcode" not in text
+
+
 @pytest.mark.parametrize("name", sorted(report_sql.REPORTS))
 def test_sql_text_matches_dataframe_reports(spark, small_dir, name):
     users = tables.read_users(spark, small_dir)
