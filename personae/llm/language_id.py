@@ -133,14 +133,15 @@ def fit_language(texts: list[str], pieces: Pieces) -> np.ndarray:
 def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Piece probabilities of every language in ``lang``, learned from about ``per_language`` of its texts.
 
-    Rows without text or ``lang`` are left out.  The sample goes by a hash of ``doc_id``.
+    Rows without text or ``lang`` are left out.  The sample goes by a hash of the id and
+    the text, so rows without an id are sampled like any other.
     """
     labelled = documents.where("text is not null and lang is not null").select("lang", "text", "doc_id")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"lang": [key[0]], "probability": [fit_language(list(rows["text"]), read_pieces(vocabulary))]})
