@@ -34,7 +34,7 @@ NO_RANK = np.iinfo(np.int32).max
 # Bytes beyond which a pre-token is merged on its own.
 LONG_PIECE = 100
 # These bound the memory of a Python worker.
-TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 4_000, 100_000, 500_000
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE, REMEMBERED = 2_000, 200_000, 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,10 +116,10 @@ class PairRanks:
         self.ranks = ranks_of.astype(np.int32)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Ranks of pairs; NO_RANK without one, as for the separator -1."""
+        """Ranks of pairs; NO_RANK without one, as with the separator -1, whose keys are negative."""
         keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], np.int32(NO_RANK))
+        return np.where(self.keys[at] == keys, self.ranks[at], np.int32(NO_RANK))
 
 
 def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks) -> list[bytes]:
@@ -137,13 +137,15 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks)
     queue = RankBuckets()
 
     def push(places: np.ndarray) -> None:
+        places = places[rank_at[places] != NO_RANK]
+        if not len(places):
+            return
         own = rank_at[places]
         order = np.argsort(own, kind="stable")
         places, own = places[order], own[order]
-        cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]).tolist() if len(own) else []
+        cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist()]
         for a, b, rank in zip(cuts, [*cuts[1:], len(own)], own[cuts].tolist()):
-            if rank != NO_RANK:
-                queue.open(rank).append(places[a:b])
+            queue.open(rank).append(places[a:b])
 
     push(np.flatnonzero(rank_at != NO_RANK).astype(np.int32))
     while queue.used:
@@ -154,18 +156,18 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: PairRanks)
         if not len(at):
             continue
         # Only the leftmost pair of a piece merges now: it may make a lower rank possible.
-        later = np.r_[False, piece[at[1:]] == piece[at[:-1]]]
-        if later.any():
-            queue.open(rank).append(at[later])
-            at = at[~later]
+        owners = piece[at]
+        again = owners[1:] == owners[:-1]
+        if again.any():
+            queue.open(rank).append(at[1:][again])
+            at = np.concatenate([at[:1], at[1:][~again]])
         gone = after[at]
         follows, leads = after[gone], before[at]
         symbols[at], symbols[gone], rank_at[gone] = rank, -2, NO_RANK
         after[at], before[follows] = follows, at
-        rank_at[at] = pairs.find(symbols[at], symbols[follows])
         inner = leads >= 0
-        rank_at[leads[inner]] = pairs.find(symbols[leads[inner]], symbols[at[inner]])
-        changed = np.r_[at, leads[inner]]
+        changed = np.concatenate([at, leads[inner]])
+        rank_at[changed] = pairs.find(symbols[changed], symbols[np.concatenate([follows, at[inner]])])
         push(changed)
     left = symbols[:-1] >= 0
     counts = np.bincount(piece[left], minlength=len(pieces)) * 4
@@ -183,20 +185,22 @@ class ByteEncoder:
         self.pieces: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
 
-    def _learn(self, texts: list[str]) -> list[list[str]]:
-        """Split texts into pre-tokens and encode those not met before."""
-        found = [self.pattern.findall(t) for t in texts]
-        new = list({p for pieces in found for p in pieces}.difference(self.pieces))
-        data = [p.encode() for p in new]
-        merged = [d for d in data if d not in self.ranks]
-        short = [d for d in merged if len(d) <= LONG_PIECE]
-        ids = dict(zip(short, merge_pieces(short, self.ranks, self.pairs))) if short else {}
-        ids |= {d: np.array(merge_piece(d, self.ranks), "<u4").tobytes() for d in merged if len(d) > LONG_PIECE}
-        self.pieces.update((p, ids[d] if d in ids else self.ranks[d].to_bytes(4, "little")) for p, d in zip(new, data))
-        return found
-
-    def _join(self, pieces: list[str]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, pieces))
+    def _merge(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of each of some pre-tokens."""
+        data = {p: p.encode() for p in pieces}
+        ids = {p: self.ranks[d].to_bytes(4, "little") for p, d in data.items() if d in self.ranks}
+        short = [p for p, d in data.items() if p not in ids and len(d) <= LONG_PIECE]
+        if short:
+            ids.update(zip(short, merge_pieces([data[p] for p in short], self.ranks, self.pairs)))
+        ids.update((p, np.array(merge_piece(d, self.ranks), "<u4").tobytes()) for p, d in data.items() if p not in ids)
+        return ids
+
+    def _learn_after_space(self, chunks: list[str]) -> None:
+        # Letters after a space are one pre-token, which needs no search.
+        found = [[" " + c] if c.isascii() and c.isalpha() else self.pattern.findall(" " + c) for c in chunks]
+        ids = self._merge({p for pieces in found for p in pieces})
+        self.after_space.update((c, ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)))
+                                for c, pieces in zip(chunks, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -206,9 +210,10 @@ class ByteEncoder:
         whole = [INNER_SPACE.search(t) is not None for t in texts]
         new = list({c for t, w in zip(texts, whole) if not w for c in t.split(" ")[1:]}.difference(self.after_space))
         for i in range(0, len(new), CHUNKS_AT_ONCE):
-            part = new[i:i + CHUNKS_AT_ONCE]
-            self.after_space.update(zip(part, map(self._join, self._learn([" " + c for c in part]))))
-        heads = map(self._join, self._learn([t if w else t.split(" ", 1)[0] for t, w in zip(texts, whole)]))
+            self._learn_after_space(new[i:i + CHUNKS_AT_ONCE])
+        found = [self.pattern.findall(t if w else t.split(" ", 1)[0]) for t, w in zip(texts, whole)]
+        self.pieces.update(self._merge({p for pieces in found for p in pieces}.difference(self.pieces)))
+        heads = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in found]
         return [head if w else head + b"".join(map(self.after_space.__getitem__, t.split(" ")[1:]))
                 for head, t, w in zip(heads, texts, whole)]
 
