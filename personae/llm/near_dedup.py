@@ -30,6 +30,9 @@ CHECKPOINTS = (16, 32, 64, 128)
 MISS_PROBABILITY = 1e-5
 # Set elements that one task compares at once; larger buckets are cut into blocks.
 BLOCK_SHINGLES = 4_000_000
+# A set weighs as much as this many elements more, which bounds the sets in a block too.
+SET_WEIGHT = 200
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finalizer of splitmix64)."""
@@ -195,11 +198,11 @@ def candidate_buckets(classes: DataFrame, block_shingles: int = BLOCK_SHINGLES)
     """``bucket``, ``doc_id`` and blocks of the classes that agree on a band.
 
     Bands that hold the same classes are one bucket.  A bucket of more than
-    ``block_shingles`` set elements is cut into blocks, and every pair of blocks
+    ``block_shingles`` set elements (see ``SET_WEIGHT``) is cut into blocks, and every pair of blocks
     meets in a task of its own.
     """
     bands = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    full = (bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total"),
+    full = (bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("n_shingles") + SET_WEIGHT).alias("total"),
                                       F.bit_xor(F.xxhash64("doc_id")).alias("x1"),
                                       F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("x2"))
             .where("n > 1").groupBy("n", "total", "x1", "x2").agg(F.min("band").alias("band"))
@@ -236,7 +239,10 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, threshold: float
     classes = stage(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                          F.first("bands").alias("bands")), "copy-classes")
-    members = stage(candidate_buckets(classes, block_shingles), "candidates")
+    # Of two different sets the smaller one has at most n of n + 1 elements: tiny sets only have exact copies.
+    percent = round(100 * threshold)
+    linkable = classes.where(F.col("n_shingles") * (100 - percent) >= percent)
+    members = stage(candidate_buckets(linkable, block_shingles), "candidates")
     texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
     links = link_buckets(members.join(shingle_sets(texts, words_each), "doc_id"), threshold)

@@ -118,6 +118,14 @@ def test_near_duplicates(spark, odd_rows, n, percent, block):
     assert len({g for _, g in expected.values()}) < len(expected) - 10
 
 
+def test_smallest_sets_that_can_be_linked(spark):
+    """Of three-word shingles, 6 of 7 in common are a link at 85 %, 5 of 6 are none."""
+    words = "one two three four five six seven eight nine".split()
+    texts = [(1, " ".join(words)), (2, " ".join(words[:8])), (3, "x " + " ".join(words[:7])), (4, " ".join(words[:7]))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 0.85)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).collect() == []
 
