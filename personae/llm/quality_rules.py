@@ -2,8 +2,10 @@
 
 Each document is measured and tested on its own.  A host's rate of failing
 documents is shrunk towards that of all hosts with a beta prior fitted to them, so
-a host with few documents isn't judged by chance.  On a host whose shrunk rate is
-high, documents that break any rule go, not only those that break a basic one.
+a host with few documents isn't judged by chance.  Documents that break a basic rule
+go.  Of the further rules each has a limit, and how far a document may exceed it
+depends on how its host compares with the whole corpus: not at all on a bad host, and
+never grossly.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ WINDOW_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Beyond these shares a document breaks a further rule.
 MAX_SYMBOL_SHARE, MAX_DUP_LINE_SHARE, MEAN_WORD_CHARS = 0.1, 0.3, (3, 12)
-BAD_HOST_RATE = 0.5
+# So many times a limit is too much on a host like the whole corpus, and on any host.
+USUAL_EXCESS, GROSS_EXCESS = 2.0, 3.0
 # Bounds on the number of documents that the prior weighs as much as.
 PRIOR_WEIGHT = (1.0, 1000.0)
 
@@ -55,7 +58,10 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, int]:
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``host``, the metrics, ``base_failed`` and ``any_failed`` of every document row."""
+    """``doc_id``, ``host``, the metrics, ``base_failed``, ``excess`` and ``any_failed`` of every document row.
+
+    ``excess`` is the largest multiple of a further rule's limit that the document reaches.
+    """
     def apply(batch: pa.RecordBatch) -> dict:
         rows = [measure(t) for t in as_bytes(batch.column("text"))]
         return {"doc_id": batch.column("doc_id"), "host": batch.column("host")} | {
@@ -67,11 +73,20 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     other = ((F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))
              | (F.col("n_dup_lines") > MAX_DUP_LINE_SHARE * F.col("n_lines"))
              | (F.col("word_chars") < low * F.col("n_words")) | (F.col("word_chars") > high * F.col("n_words")))
-    return metrics.withColumn("base_failed", base).withColumn("any_failed", base | other).drop("n_lines")
+    # A text without words fails anyway; 1 in place of 0 only keeps the divisions defined.
+    words, chars, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars", "n_lines"))
+    excess = F.greatest(F.col("n_symbols") / chars / MAX_SYMBOL_SHARE, F.col("n_dup_lines") / lines / MAX_DUP_LINE_SHARE,
+                        low * words / chars, chars / words / high)
+    return (metrics.withColumn("base_failed", base).withColumn("excess", excess)
+            .withColumn("any_failed", base | other).drop("n_lines"))
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """``host``, its ``docs`` and ``fail_rate``, shrunk with a beta prior fitted by moments to all hosts."""
+    """``host``, its ``docs``, ``fail_rate`` and ``allowed_excess``.
+
+    The rate is shrunk with a beta prior fitted by moments to all hosts.  The odds of
+    failing in the whole corpus, divided by those on the host, scale ``USUAL_EXCESS``.
+    """
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("docs"),
                                          F.sum(F.col("any_failed").cast("long")).alias("failed"))
     rate = F.col("failed") / F.col("docs")
@@ -82,7 +97,11 @@ def host_rates(measured: DataFrame) -> DataFrame:
     # What the rates vary by beyond chance tells how alike the hosts are.
     spread = (row["spread"] or 0) - chance * (row["per_doc"] or 0)
     weight = min(max(chance / spread - 1 if spread > 0 else PRIOR_WEIGHT[1], PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1])
-    return hosts.select("host", "docs", ((F.col("failed") + mean * weight) / (F.col("docs") + weight)).alias("fail_rate"))
+    shrunk = hosts.select("host", "docs", ((F.col("failed") + mean * weight) / (F.col("docs") + weight)).alias("fail_rate"))
+    # Where no document fails, or every one, all hosts are alike.
+    odds = F.try_divide(mean * (1 - F.col("fail_rate")), (1 - mean) * F.col("fail_rate"))
+    allowed = F.least(F.greatest(F.coalesce(odds, F.lit(1.0)) * USUAL_EXCESS, F.lit(1.0)), F.lit(GROSS_EXCESS))
+    return shrunk.withColumn("allowed_excess", allowed)
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -93,7 +112,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     and are judged alike; a null ``doc_id`` stays null.
     """
     measured = stage(measure_documents(documents), "document-metrics")
-    hosts = stage(host_rates(measured), "host-rates").select(F.col("host").alias("of_host"), "fail_rate")
+    hosts = stage(host_rates(measured), "host-rates").select(F.col("host").alias("of_host"), "fail_rate", "allowed_excess")
     return (measured.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
             .select("doc_id", *METRICS, "base_failed", F.col("fail_rate").alias("host_fail_rate"),
-                    (~F.col("base_failed") & ~(F.col("any_failed") & (F.col("fail_rate") >= BAD_HOST_RATE))).alias("kept")))
+                    (~F.col("base_failed") & ~(F.col("any_failed") & (F.col("excess") >= F.col("allowed_excess")))).alias("kept")))

@@ -166,6 +166,17 @@ def test_bad_host_costs_only_documents_that_break_a_rule(spark):
     assert kept == {i for i in range(0, 100, 10)} | set(range(1000, 1200))
 
 
+def test_gross_rule_breakers_go_on_any_host(spark):
+    """Made-up texts on hosts that all fail as often: symbols after every word, tables with bars, and clean ones."""
+    rng = random.Random(3)
+    junk = lambda: " ".join(w + "***" for w in words(rng, 40).split())
+    table = lambda: " ".join(w * 2 + "|" for w in words(rng, 40).split())
+    rows = [(i, (junk if i % 20 == 0 else table if i % 20 == 1 else lambda: words(rng, 40))(), "aa", f"s{i // 100}")
+            for i in range(400)]
+    kept = {r.doc_id for r in quality_rules.judge_documents(frame(spark, rows)).where("kept").collect()}
+    assert kept == {i for i in range(400) if i % 20}
+
+
 def test_segmentations_are_summed():
     pieces = language_id.read_pieces(tokenizer_path("piece_bpe_32k.model"))
     probability = np.random.default_rng(0).random((pieces.size, 2))
