@@ -4,13 +4,18 @@ Every language has a probability for each piece of one fixed vocabulary.  A word
 probability is summed over all its segmentations into pieces by a forward
 algorithm, and a text's is the product over its words.  The piece probabilities
 are fitted by expectation maximisation on a bounded sample of labelled texts.
+
+The most probable of the learned languages need not be the text's own.  Labelled
+texts that a model hasn't seen tell how improbable a text of its language can be.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+import zlib
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +31,11 @@ MAX_PIECE, MAX_WORD = 8, 32
 TEXTS_PER_LANGUAGE = 400
 EM_STEPS = 3
 REMEMBERED = 700_000
+# A text is implausible if it is less probable, per character, than all but this share of the labelled
+# excerpts of so many words.  Longer texts vary less.
+IMPLAUSIBLE_SHARE, EXCERPT_WORDS = 0.002, 10
+# Keys and quotations are too rare to show in every sample, so up to so many times the usual is plausible.
+USUAL_TIMES = 2
 START = "▁"  # marks the start of a word in the vocabulary
 
 
@@ -130,8 +140,28 @@ def fit_language(texts: list[str], pieces: Pieces) -> np.ndarray:
     return probability[:, 0]
 
 
-def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """Piece probabilities of every language in ``lang``, learned from about ``per_language`` of its texts.
+class Language(NamedTuple):
+    """Piece probabilities, and the least plausible log-probability per character."""
+
+    probability: np.ndarray
+    least_rate: float
+
+
+def least_plausible_rate(texts: list[str], pieces: Pieces) -> float:
+    """Limit for the log-probability per character, from one half of the texts under a model of the other."""
+    learned, unseen = texts[::2], texts[1::2]
+    excerpts = []
+    for words in map(str.split, unseen):
+        # A rest shorter than an excerpt is left out, unless it is the whole text.
+        excerpts += [" ".join(words[i:i + EXCERPT_WORDS]).encode()
+                     for i in range(0, max(len(words) - EXCERPT_WORDS, 0) + 1, EXCERPT_WORDS)]
+    scores, sizes = TextScorer(fit_language(learned, pieces)[:, None], pieces).score(excerpts)
+    rates = scores[sizes > 0, 0] / sizes[sizes > 0]
+    return float(min(np.quantile(rates, IMPLAUSIBLE_SHARE), USUAL_TIMES * np.median(rates))) if len(rates) else -np.inf
+
+
+def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, Language]:
+    """A model of every language in ``lang``, learned from about ``per_language`` of its texts.
 
     Rows without text or ``lang`` are left out.  The sample goes by a hash of the id and
     the text, so rows without an id are sampled like any other.
@@ -144,10 +174,13 @@ def learn_languages(documents: DataFrame, vocabulary: str, per_language: int = T
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"lang": [key[0]], "probability": [fit_language(list(rows["text"]), read_pieces(vocabulary))]})
+        texts, pieces = sorted(rows["text"], key=lambda t: zlib.crc32(t.encode())), read_pieces(vocabulary)
+        return pd.DataFrame({"lang": [key[0]], "probability": [fit_language(texts, pieces)],
+                             "least_rate": [least_plausible_rate(texts, pieces)]})
 
-    models = sample.select("lang", "text").groupBy("lang").applyInPandas(fit, "lang string, probability array<double>")
-    return {r["lang"]: np.array(r["probability"]) for r in models.collect()}
+    models = sample.select("lang", "text").groupBy("lang").applyInPandas(
+        fit, "lang string, probability array<double>, least_rate double")
+    return {r["lang"]: Language(np.array(r["probability"]), r["least_rate"]) for r in models.collect()}
 
 
 class TextScorer:
@@ -159,7 +192,8 @@ class TextScorer:
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.scores = np.zeros((0, self.probability.shape[1]), np.float64)
+        # The last column counts characters.
+        self.scores = np.zeros((0, self.probability.shape[1] + 1), np.float64)
 
     def learn(self, chunks: list[bytes]) -> None:
         words: dict[str, int] = {}
@@ -172,13 +206,13 @@ class TextScorer:
         total = lattice.forward(self.probability)[np.arange(len(words)), lattice.sizes]
         scores = np.zeros((len(chunks), self.scores.shape[1]))
         if words:
-            logs = np.log(np.maximum(total, 1e-300))[uses]
+            logs = np.column_stack([np.log(np.maximum(total, 1e-300)), lattice.sizes])[uses]
             scores = np.stack([np.bincount(owners, column, len(chunks)) for column in logs.T], axis=1)
         self.known.update(zip(chunks, range(len(self.scores), len(self.scores) + len(chunks))))
         self.scores = np.concatenate([self.scores, scores])
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """One row per text; all zeros if it has no letter."""
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One row per text, and the characters of its words with their start marks; 0 if it has no letter."""
         if len(self.known) > REMEMBERED:
             self.forget()
         new = list({w for t in texts for w in t.split()}.difference(self.known))
@@ -187,7 +221,7 @@ class TextScorer:
         result = np.zeros((len(texts), self.scores.shape[1]))
         for i, text in enumerate(texts):
             result[i] = self.scores[list(map(self.known.__getitem__, text.split()))].sum(axis=0)
-        return result
+        return result[:, :-1], result[:, -1]
 
 
 _scorer: dict[str, TextScorer] = {}
@@ -201,15 +235,19 @@ def text_scorer(run: str, probability: np.ndarray, vocabulary: str) -> TextScore
     return _scorer[run]
 
 
-def identify_languages(documents: DataFrame, models: dict[str, np.ndarray], vocabulary: str) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (its posterior probability) of every document row.
+def identify_languages(documents: DataFrame, models: dict[str, Language], vocabulary: str) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``plausible`` of every document row.
+
+    ``score`` is the posterior probability among the learned languages.  A text is
+    ``plausible`` if texts of the predicted language can be as improbable as it is.
 
     Only ``text`` is used.  A text without a letter (null and empty ones too) is
-    ``und`` with score 0, as is every text when there are no models.  Repeated rows
-    are each judged; a null ``doc_id`` stays null.
+    ``und`` with score 0 and not plausible, as is every text when there are no models.
+    Repeated rows are each judged; a null ``doc_id`` stays null.
     """
     languages = sorted(models)
-    table = np.stack([models[lang] for lang in languages], axis=1) if languages else None
+    table = np.stack([models[lang].probability for lang in languages], axis=1) if languages else None
+    least = np.array([models[lang].least_rate for lang in languages])
     shared, run = documents.sparkSession.sparkContext.broadcast(table), fresh_name("languages")
 
     def start():
@@ -217,16 +255,18 @@ def identify_languages(documents: DataFrame, models: dict[str, np.ndarray], voca
 
         def predict(batch: pa.RecordBatch) -> dict:
             texts = as_bytes(batch.column("text"))
-            best, sure = ["und"] * len(texts), np.zeros(len(texts))
+            best, sure, plausible = ["und"] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
             for i in range(0, len(texts) if scorer else 0, 1000):
-                logs = scorer.score(texts[i:i + 1000])
+                logs, sizes = scorer.score(texts[i:i + 1000])
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 top = logs.argmax(axis=1)
-                seen = logs.any(axis=1)
+                seen = sizes > 0
+                plausible[i:i + 1000] = seen & (logs.max(axis=1) >= least[top] * sizes)
                 sure[i:i + 1000] = np.where(seen, 1 / odds.sum(axis=1), 0)
                 best[i:i + 1000] = [languages[k] if s else "und" for k, s in zip(top, seen)]
-            return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(sure)}
+            return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(sure),
+                    "plausible": pa.array(plausible)}
         return predict
 
     return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text"), None,
-                    "doc_id long, lang_pred string, score double", start)
+                    "doc_id long, lang_pred string, score double, plausible boolean", start)

@@ -270,3 +270,17 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         assert docs.dtypes == documents.dtypes
         counts.append(docs.count())
     assert counts[0] > counts[1] >= counts[2] == counts[3] > counts[4] > 0
+
+
+def test_pipeline_drops_unlearned_languages(spark, mid_dir):
+    """Two texts are written for the test: one in Finnish, which no label shows, and letters at random."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    documents = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).where("n_chars > 100")
+    rng = random.Random(8)
+    finnish = ("Kissa nukkuu keittiön pöydällä, kun sade putoaa hiljaa vanhan kaupungin kattojen ylle "
+               "eikä kukaan puhu mitään tänä iltana.")
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))
+    added = spark.createDataFrame([(-1, finnish, None, "s", 1), (-2, noise, None, "s", 1)], documents.schema)
+    kept = {r.doc_id for r in pipeline.known_language(spark, documents.union(added), mid_dir).select("doc_id").collect()}
+    assert not kept & {-1, -2}
+    assert len(kept) >= 0.995 * documents.count()
