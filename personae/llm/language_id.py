@@ -15,6 +15,7 @@ import functools
 import re
 import zlib
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -235,7 +236,8 @@ def text_scorer(run: str, probability: np.ndarray, vocabulary: str) -> TextScore
     return _scorer[run]
 
 
-def identify_languages(documents: DataFrame, models: dict[str, Language], vocabulary: str) -> DataFrame:
+def identify_languages(documents: DataFrame, models: dict[str, Language], vocabulary: str,
+                       carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``plausible`` of every document row.
 
     ``score`` is the posterior probability among the learned languages.  A text is
@@ -243,7 +245,8 @@ def identify_languages(documents: DataFrame, models: dict[str, Language], vocabu
 
     Only ``text`` is used.  A text without a letter (null and empty ones too) is
     ``und`` with score 0 and not plausible, as is every text when there are no models.
-    Repeated rows are each judged; a null ``doc_id`` stays null.
+    Repeated rows are each judged; a null ``doc_id`` stays null.  ``carried`` names
+    further long columns to return.
     """
     languages = sorted(models)
     table = np.stack([models[lang].probability for lang in languages], axis=1) if languages else None
@@ -268,5 +271,5 @@ def identify_languages(documents: DataFrame, models: dict[str, Language], vocabu
                     "plausible": pa.array(plausible)}
         return predict
 
-    return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text"), None,
-                    "doc_id long, lang_pred string, score double, plausible boolean", start)
+    return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text", *carried), None,
+                    "doc_id long, lang_pred string, score double, plausible boolean", start, carried=carried)

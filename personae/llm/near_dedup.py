@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -74,7 +74,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest >> np.uint64(16)
 
 
-def sketch_documents(documents: DataFrame, words_each: int) -> DataFrame:
+def sketch_documents(documents: DataFrame, words_each: int, carried: Sequence[str] = ()) -> DataFrame:
     """Size, 128-bit identity and band keys of each document's shingle set."""
     def sketch(batch: pa.RecordBatch) -> dict:
         sizes, identity, bands = [], [], []
@@ -90,8 +90,8 @@ def sketch_documents(documents: DataFrame, words_each: int) -> DataFrame:
         return {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "k1": pa.array(k1), "k2": pa.array(k2),
                 "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands)))}
-    return map_rows(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), sketch,
-                    "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>")
+    return map_rows(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried), sketch,
+                    "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>", carried=carried)
 
 
 @functools.cache
@@ -225,7 +225,7 @@ def shingle_sets(documents: DataFrame, words_each: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, words_each: int = 5, threshold: float = 0.8,
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                    block_shingles: int = BLOCK_SHINGLES, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document row.
 
     Documents are linked when their sets of ``words_each``-word shingles have a
@@ -234,8 +234,9 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, threshold: float
 
     Texts without words (null, empty or blank) are linked with nothing.  Repeated
     rows are copies of each other.  A row without ``doc_id`` has no component and is kept.
+    ``carried`` names further long columns to return.
     """
-    sketches = stage(sketch_documents(documents, words_each), "sketches")
+    sketches = stage(sketch_documents(documents, words_each, carried), "sketches")
     classes = stage(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                          F.first("bands").alias("bands")), "copy-classes")
@@ -251,5 +252,5 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, threshold: float
                    .select("k1", "k2", F.coalesce("component", "doc_id").alias("component_id")), "class-labels")
     component = F.coalesce("component_id", "doc_id")
     return (sketches.join(labels, ["k1", "k2"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+            .select("doc_id", *carried, "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -10,6 +10,8 @@ never grossly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -57,7 +59,7 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, int]:
             count_repeat_words(words), len(lines))
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
+def measure_documents(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``host``, the metrics, ``base_failed``, ``excess`` and ``any_failed`` of every document row.
 
     ``excess`` is the largest multiple of a further rule's limit that the document reaches.
@@ -66,8 +68,9 @@ def measure_documents(documents: DataFrame) -> DataFrame:
         rows = [measure(t) for t in as_bytes(batch.column("text"))]
         return {"doc_id": batch.column("doc_id"), "host": batch.column("host")} | {
             name: pa.array(column, pa.int64()) for name, column in zip([*METRICS, "n_lines"], zip(*rows))}
-    metrics = map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text", "cast(source as string) host"), apply,
-                       "doc_id long, host string, " + ", ".join(f"{m} long" for m in [*METRICS, "n_lines"]))
+    metrics = map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text", "cast(source as string) host", *carried), apply,
+                       "doc_id long, host string, " + ", ".join(f"{m} long" for m in [*METRICS, "n_lines"]),
+                       carried=carried)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     low, high = MEAN_WORD_CHARS
     other = ((F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))
@@ -104,15 +107,16 @@ def host_rates(measured: DataFrame) -> DataFrame:
     return shrunk.withColumn("allowed_excess", allowed)
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
+def judge_documents(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the metrics, ``base_failed``, ``host_fail_rate`` and ``kept`` of every document row.
 
     Words are runs without ASCII white space.  A null or empty text has no words and
     fails.  Documents without ``source`` share one host.  Repeated rows each count
-    and are judged alike; a null ``doc_id`` stays null.
+    and are judged alike; a null ``doc_id`` stays null.  ``carried`` names further long
+    columns to return.
     """
-    measured = stage(measure_documents(documents), "document-metrics")
+    measured = stage(measure_documents(documents, carried), "document-metrics")
     hosts = stage(host_rates(measured), "host-rates").select(F.col("host").alias("of_host"), "fail_rate", "allowed_excess")
     return (measured.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-            .select("doc_id", *METRICS, "base_failed", F.col("fail_rate").alias("host_fail_rate"),
+            .select("doc_id", *carried, *METRICS, "base_failed", F.col("fail_rate").alias("host_fail_rate"),
                     (~F.col("base_failed") & ~(F.col("any_failed") & (F.col("excess") >= F.col("allowed_excess")))).alias("kept")))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -19,20 +20,25 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | dict], schema: str,
-             start: Callable[[], Callable] | None = None, rows: int = 10_000) -> DataFrame:
+def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | dict], schema: str | StructType,
+             start: Callable[[], Callable] | None = None, rows: int = 10_000,
+             carried: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``, at most ``rows`` rows at a time.
 
     With ``start``, ``start()`` is called once per task and returns the function
     for that task's batches, so a task can load a model or keep running totals.
+    Where ``fn`` gives one row per row, the ``carried`` columns (long) go along with it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start() if start else fn
         for batch in batches:
             for i in range(0, batch.num_rows, rows):
-                out = apply(batch.slice(i, rows))
-                yield pa.RecordBatch.from_pydict(out) if isinstance(out, dict) else out
-    return df.mapInArrow(run, schema)
+                part = batch.slice(i, rows)
+                out = apply(part)
+                if isinstance(out, dict):
+                    out = pa.RecordBatch.from_pydict(out | {c: part.column(c) for c in carried})
+                yield out
+    return df.mapInArrow(run, ", ".join([schema, *(f"{c} long" for c in carried)]) if carried else schema)
 
 
 class RecentCache(dict):

@@ -284,3 +284,22 @@ def test_pipeline_drops_unlearned_languages(spark, mid_dir):
     kept = {r.doc_id for r in pipeline.known_language(spark, documents.union(added), mid_dir).select("doc_id").collect()}
     assert not kept & {-1, -2}
     assert len(kept) >= 0.995 * documents.count()
+
+
+def test_pipeline_judges_rows_without_id_by_themselves(spark, mid_dir):
+    """Rows without an id are added to every stage: a clean text, and made-up ones that are too short or only letters."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    documents = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).where("n_chars between 500 and 5000").limit(300)
+    documents = pipeline.stage(documents, "test-documents")
+    clean = pipeline.passing_quality(spark, documents.where("lang = 'en'"), mid_dir).first()["text"] + " once more"
+    noise = " ".join("".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=6)) for i in range(40))
+    rows = [(None, text, None, "s", 1) for text in (clean, "too short", noise)]
+    with_rows = documents.union(spark.createDataFrame(rows, documents.schema))
+    # A language can't be told from two words, so the second stage isn't held to that row.
+    expected = {"quality rules": {clean, noise}, "repeated lines": {clean, "too short", noise},
+                "near duplicates": {clean, "too short", noise}}
+    for name, stage in pipeline.STAGES[:-1]:
+        left = {r.text for r in stage(spark, with_rows, mid_dir).where("doc_id is null").collect()}
+        assert left - {"too short"} == {clean} if name == "language" else left == expected[name], name
+    packed = pipeline.packed(spark, with_rows, mid_dir).where("doc_id is null and piece = 0")
+    assert packed.count() == 3
