@@ -303,3 +303,12 @@ def test_pipeline_judges_rows_without_id_by_themselves(spark, mid_dir):
         assert left - {"too short"} == {clean} if name == "language" else left == expected[name], name
     packed = pipeline.packed(spark, with_rows, mid_dir).where("doc_id is null and piece = 0")
     assert packed.count() == 3
+
+
+def test_pipeline_keeps_one_row_of_a_repeated_document(spark, small_dir):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    text, other = words(random.Random(1), 40), words(random.Random(2), 40)
+    rows = [(1, text, "aa", "s"), (1, text, "aa", "s"), (2, text, "aa", "s"), (3, other, "aa", "s"), (None, text, "aa", "s")]
+    docs = frame(spark, rows).select("doc_id", "text", "lang", "source")
+    left = pipeline.one_of_each_group(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, text), (1, text), (3, other)]
