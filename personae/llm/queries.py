@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from personae.llm import (byte_bpe, language_id, line_dedup, near_dedup, nearest_vectors, packing, quality_rules,
-                          token_counts, token_files)
+from personae.llm import (byte_bpe, hard_negatives, language_id, line_dedup, near_dedup, nearest_vectors, packing, phrases,
+                          quality_rules, token_counts, token_files, url_filter)
 from personae.llm.text import tokenizer_path
 from personae.session import fresh_name, shared_dir
 
 WORD_BPE, BYTE_BPE, PIECES = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 
 
+# Hosts and paths that are known to be wanted or not.
+URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW,
+             "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -77,3 +82,20 @@ def token_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
     return token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_path(WORD_BPE))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(read_documents(spark, data_dir))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the models."""
+    return url_filter.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with the labels of every seventh one moved on by one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
