@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from personae.functions.columns import normalise_email
 from personae.operators.components import connected_components
+from personae.schemas import PERSON_COLUMNS
 from personae.session import fresh_name, shared_dir
 from personae.sources.records import distinct_record_leaves, person_columns
 from personae.sources.storage import delete_own, stage, stage_at
@@ -137,12 +138,34 @@ def link_person_identities(records: DataFrame) -> DataFrame:
         groups = connected_components(keys.join(smallest, "key").select("record_id", "smallest"))
     finally:
         delete_own(spark, run)
-    labels = (records.select("record_id").distinct().join(groups, F.col("record_id") == F.col("node"), "left")
-              .select("record_id", F.coalesce("component", "record_id").alias("person_key")))
+    # Staged once: the group sizes and the join back both read it.
+    labels = stage(records.select("record_id").distinct().join(groups, F.col("record_id") == F.col("node"), "left")
+                   .select("record_id", F.coalesce("component", "record_id").alias("person_key")), "person-keys")
     sizes = stage(labels.groupBy("person_key").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
     return labels.join(sizes, "person_key").select("record_id", "person_key", "group_size")
 
 
+HOME = ["address", "city", "state", "country", "postcode", "latitude", "longitude"]
+
+
+def consolidate_person_identities(records: DataFrame) -> DataFrame:
+    """One row per person of :func:`link_person_identities`, with the newest known value of each column.
+
+    The columns of a home come together, NULLs included, from the newest record with an
+    address (or the newest of all), so no row mixes two homes.  Each task reduces its own
+    records first, so a person with very many records is no burden for one task.
+    """
+    newest = F.struct("fetched_at", "record_id")
+    flat = distinct_record_leaves(records).select("record_id", "fetched_at", *person_columns())
+    keys = link_person_identities(records).select("record_id", "person_key")
+    own = [c for c in PERSON_COLUMNS if c not in HOME]
+    people = flat.join(keys, "record_id").groupBy("person_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max_by(F.struct(*HOME), F.struct(F.col("address").isNotNull().alias("known"), "fetched_at", "record_id")).alias("home"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in own])
+    return people.select("person_key", "records", *[F.col(f"home.{c}").alias(c) if c in HOME else F.col(c) for c in PERSON_COLUMNS])
+
+
 def fuzzy_name_clusters(users: DataFrame) -> DataFrame:
     """Spelling variants of first and last names that differ only in accents,
     case or white space, each with its cluster's most common spelling.

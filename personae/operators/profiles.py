@@ -7,7 +7,7 @@ large group is spread over many tasks by its values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from personae import schemas
 from personae.functions.columns import count_where, same_label, strip_space
@@ -146,19 +146,28 @@ def _has_digit(c: str):
     return F.coalesce(F.col(c).rlike("[0-9]"), F.lit(False))
 
 
+def bad_email() -> Column:
+    """Whether the e-mail is missing or malformed."""
+    return F.coalesce(~F.col("email").rlike(EMAIL_PATTERN), F.lit(True))
+
+
+def no_number() -> Column:
+    """Whether neither phone nor cell holds a digit."""
+    return ~_has_digit("phone") & ~_has_digit("cell")
+
+
 def invalid_contacts(users: DataFrame) -> DataFrame:
     """Rows with a missing or malformed e-mail, or no digit in both phone and cell."""
-    bad_email = F.coalesce(~F.col("email").rlike(EMAIL_PATTERN), F.lit(True))
-    no_number = ~_has_digit("phone") & ~_has_digit("cell")
     return (users.select("first_name", "last_name", "email", "phone", "cell",
-                         bad_email.alias("bad_email"), no_number.alias("no_number"))
+                         bad_email().alias("bad_email"), no_number().alias("no_number"))
             .where(F.col("bad_email") | F.col("no_number")))
 
 
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def _bad_coordinate(c: str, limit: int):
+def bad_coordinate(c: str, limit: int) -> Column:
+    """Whether the text isn't a number from ``-limit`` to ``limit``."""
     text = strip_space(c)
     value = text.try_cast("decimal(38,18)")
     in_range = text.rlike(_DECIMAL) & value.isNotNull() & value.between(-limit, limit)
@@ -168,8 +177,8 @@ def _bad_coordinate(c: str, limit: int):
 def coordinates_out_of_range(users: DataFrame) -> DataFrame:
     """Rows whose latitude or longitude text is not a number in range."""
     return (users.select("first_name", "last_name", "country", "latitude", "longitude",
-                         _bad_coordinate("latitude", 90).alias("bad_latitude"),
-                         _bad_coordinate("longitude", 180).alias("bad_longitude"))
+                         bad_coordinate("latitude", 90).alias("bad_latitude"),
+                         bad_coordinate("longitude", 180).alias("bad_longitude"))
             .where(F.col("bad_latitude") | F.col("bad_longitude")))
 
 

@@ -2,11 +2,13 @@
 
 Each ``<query>.sql`` file beside a query's code is a DuckDB statement over
 views named after the input tables.  It says what the query returns, not
-how the Spark plan computes it; the tests compare the two.
+how the Spark plan computes it; the tests compare the two.  ``@name@`` in a
+statement stands for the statement of another query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 PACKAGES = ["personae.operators", "personae.sources", "personae.plans", "personae.streaming"]
@@ -19,4 +21,6 @@ def reference_sql() -> dict[str, str]:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    def whole(text: str) -> str:
+        return re.sub(r"@(\w+)@", lambda m: f"({whole(out[m[1]])})", text)
+    return {name: whole(out[name]) for name in sorted(out)}

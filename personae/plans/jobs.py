@@ -10,13 +10,16 @@ the existing ``users_names_data`` (the table a previous load left behind).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from personae import schemas
 from personae.operators import approx, batches, enrich, models, people, profiles, quality, reports
-from personae.plans import loads, report_sql
-from personae.session import apply_defaults, database_for, workspace
+from personae.plans import loads, people_table, report_sql, run_versions
+from personae.session import apply_defaults, database_for, fresh_name, workspace
 from personae.sources import payloads as payload_src, records as record_src, table_store, tables
+from personae.sources.storage import stage_at
 
 
 def _users(spark, d):
@@ -321,6 +324,52 @@ def upsert_people_by_email(spark, data_dir):
                                         lookup, table, f"{workspace(spark, data_dir)}/tables")
 
 
+def refresh_people_reports(spark, data_dir):
+    """Publish the merged people, then run the five reports on them from a session of its own."""
+    upsert_people_by_email(spark, data_dir)
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    apply_defaults(later)
+    people_now, _ = people_table.current_people(later, published_table(later, data_dir, "upsert"), f"{workspace(spark, data_dir)}/tables")
+    # Written by the later session, so that the caller's can go on with the result.
+    path = f"{workspace(spark, data_dir)}/{fresh_name('report-items')}"
+    return spark.read.schema(stage_at(reports.report_items(people_now), path).schema).parquet(path)
+
+
+def published_table_versions(spark, data_dir):
+    """Load every run in turn; list the versions of the people table that this made."""
+    apply_defaults(spark)
+    versions = run_versions.load_runs(tables.read_payloads(spark, data_dir), tables.read_name_responses(spark, data_dir),
+                                      f"{database_for(data_dir)}.people_by_run", f"{workspace(spark, data_dir)}/tables")
+    return run_versions.listed_versions(spark, versions)
+
+
+def people_snapshot_as_of(spark, data_dir, as_of=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)):
+    return people_table.people_snapshot_as_of(_users(spark, data_dir), tables.read_records(spark, data_dir),
+                                              tables.read_name_responses(spark, data_dir), as_of)
+
+
+def repair_published_people(spark, data_dir):
+    return people_table.repair_published_people(_records(spark, data_dir), published_table(spark, data_dir, "repair"),
+                                                f"{workspace(spark, data_dir)}/tables")
+
+
+def refresh_published_predictions(spark, data_dir):
+    return people_table.refresh_published_predictions(_responses(spark, data_dir), published_table(spark, data_dir, "predictions"),
+                                                      f"{workspace(spark, data_dir)}/tables")
+
+
+def people_table_changes(spark, data_dir):
+    """What merging the landed people changes in the table of the data folder.
+
+    Every call merges into a table of its own, because a second merge would change nothing.
+    """
+    apply_defaults(spark)
+    table = published_table(spark, data_dir, fresh_name("changes").replace("-", "_"))
+    return people_table.merge_with_changes(tables.read_records(spark, data_dir), tables.read_name_responses(spark, data_dir),
+                                           table, f"{workspace(spark, data_dir)}/tables")
+
+
 # --- people across loads -----------------------------------------------------------------
 
 def latest_record_per_email(spark, data_dir):
@@ -339,6 +388,10 @@ def link_person_identities(spark, data_dir):
     return people.link_person_identities(_records(spark, data_dir))
 
 
+def consolidate_person_identities(spark, data_dir):
+    return people.consolidate_person_identities(_records(spark, data_dir))
+
+
 # --- name-based models -------------------------------------------------------------------
 
 def train_gender_from_name(spark, data_dir):

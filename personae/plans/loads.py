@@ -198,13 +198,11 @@ def quarantine_by_reason(records: DataFrame, responses: DataFrame) -> DataFrame:
             .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 
-def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFrame,
-                           table: str, root: str) -> DataFrame:
-    """Merge the newest landed version of each person (by normalised e-mail) into the table.
+def merged_people(users: DataFrame, records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The people table with the newest landed version of each person (by normalised e-mail) merged in.
 
     Existing rows without a landed e-mail are kept unchanged (duplicates
     included); rows with one are replaced by the single newest landed row.
-    The merged table is published as a new version with one switch.
     """
     # The newest record per e-mail is chosen from narrow keys; only the
     # winners' full rows are then taken, in place, from the de-duplicated rows.
@@ -224,6 +222,11 @@ def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFra
     incoming = source.select(F.col("email").alias("__k"))
     kept = (existing.where(F.col("email").isNotNull()).withColumn("__k", key)
             .join(incoming, "__k", "left_anti").drop("__k"))
-    merged = kept_null.unionByName(kept).unionByName(source)
-    path = table_store.publish(merged, table, root, schemas.USERS)
+    return kept_null.unionByName(kept).unionByName(source)
+
+
+def upsert_people_by_email(users: DataFrame, records: DataFrame, lookup: DataFrame,
+                           table: str, root: str) -> DataFrame:
+    """Publish :func:`merged_people` as a new version of ``table``, with one switch."""
+    path = table_store.publish(merged_people(users, records, lookup), table, root, schemas.USERS)
     return users.sparkSession.read.schema(schemas.USERS).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from personae.session import fresh_name, shared_dir
@@ -18,25 +19,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file whole: readers see the old text or the new one."""
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole under a name that is still free; False if it is taken.
+
+    The text goes to a file of its own first and is then renamed, so nobody reads half
+    of it, and of several writers only one gets the name.
+    """
     fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        return False
     jvm = spark.sparkContext._jvm
     fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{fresh_name('new')}")
     out = fs.create(fresh, True)
     out.write(bytearray(text.encode()))
     out.close()
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
+    no_overwriting = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(fresh), fs.makeQualified(target), no_overwriting)
+        return True
+    except Py4JJavaError as error:
+        fs.delete(fresh, False)
+        if fs.exists(target):
+            return False
+        raise error
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file, read by Spark's driver alone."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(source)).decode()
+    finally:
+        source.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, None if there is none."""
-    if not exists(spark, path):
-        return None
-    return "\n".join(r["value"] for r in spark.read.text(path).collect())
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    fs, p = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def size_in_bytes(df: DataFrame) -> int:

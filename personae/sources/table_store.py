@@ -1,28 +1,55 @@
-"""Publishing a table all or nothing.
-
-Every publish writes a complete new version folder, then names it in a pointer
-file beside the versions, replaced in one rename, and points the catalog table
-at it.  A later session finds the current version through the pointer.  Readers see
-either the old rows or the new ones; a failed or interrupted write leaves
-the old version in place because nothing points at the half-written folder.
+"""Publishing a table all or nothing, as numbered versions.
+
+Every publish writes a complete new version folder and then adds one entry to the
+table's log, a folder of small numbered files beside the versions.  That entry is the
+switch: readers see either the old rows or the new ones, and a write that fails before
+it leaves the old version in place.  Tables written beside a version (a quarantine, a
+list of changes) are named in the same entry, so they switch together with it.
+
+The log also settles who comes first.  A writer that read the table before changing it
+says which version it started from, and fails if another one has been published since.
+A later session finds the current version in the log; the catalog entry is only a
+convenience for SQL.
 """
 
 from __future__ import annotations
 
+import json
 import time
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from personae import schemas
 from personae.session import fresh_name
-from personae.sources.storage import exists, read_text, write_text
+from personae.sources.storage import exists, list_names, read_small, write_new
+
+
+class TableChanged(RuntimeError):
+    """Another writer published a version since this one read the table."""
+
+
+@dataclass
+class Version:
+    """One entry of a table's log."""
+
+    number: int
+    path: str
+    rows: int
+    load: str | None = None
+    loaded_at: str | None = None
+    beside: dict[str, str] = field(default_factory=dict)
 
 
 def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _short(table: str) -> str:
+    return table.split(".")[-1]
+
+
 def table_location(spark: SparkSession, table: str) -> str | None:
     """Current location of a catalog table, or None when it does not exist."""
     if not spark.catalog.tableExists(table):
@@ -43,13 +70,57 @@ def register_table(spark: SparkSession, table: str, schema: T.StructType, locati
               f"USING parquet LOCATION '{_quote(location)}'")
 
 
+def versions_folder(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{_short(table)}"
+
+
 def new_version_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table.split('.')[-1]}/{fresh_name(f'v{int(time.time() * 1000)}')}"
+    return f"{versions_folder(root, table)}/{fresh_name(f'v{int(time.time() * 1000)}')}"
+
+
+def log_folder(root: str, table: str) -> str:
+    """The folder with one small file for each version of a table, named by its number."""
+    return f"{root.rstrip('/')}/{_short(table)}.log"
+
+
+def _entry_path(root: str, table: str, number: int) -> str:
+    return f"{log_folder(root, table)}/{number:010d}.json"
 
 
-def pointer_path(root: str, table: str) -> str:
-    """The file that names the current version of a table, beside its version folders."""
-    return f"{root.rstrip('/')}/{table.split('.')[-1]}.current"
+def _numbers(spark: SparkSession, root: str, table: str) -> list[int]:
+    return sorted(int(name[:-5]) for name in list_names(spark, log_folder(root, table)) if name.endswith(".json") and name[:-5].isdigit())
+
+
+def _entry(spark: SparkSession, root: str, table: str, number: int) -> Version:
+    return Version(**json.loads(read_small(spark, _entry_path(root, table, number))))
+
+
+def versions(spark: SparkSession, root: str, table: str) -> list[Version]:
+    """All published versions, oldest first."""
+    return [_entry(spark, root, table, n) for n in _numbers(spark, root, table)]
+
+
+def current_version(spark: SparkSession, root: str, table: str) -> Version | None:
+    """The version published last, by whatever session."""
+    numbers = _numbers(spark, root, table)
+    return _entry(spark, root, table, numbers[-1]) if numbers else None
+
+
+def log_version(spark: SparkSession, root: str, table: str, path: str, rows: int, base: int | None = None,
+                load: str | None = None, loaded_at: str | None = None, beside: dict[str, str] | None = None) -> Version:
+    """Switch the table to the version written at ``path``.
+
+    With ``base``, the number of the version that the new one was made from (0 for none),
+    this fails if another version has been published since.  Without it the new version
+    follows whatever is there.
+    """
+    while True:
+        number = (max(_numbers(spark, root, table), default=0) if base is None else base) + 1
+        version = Version(number, path, rows, load, loaded_at, beside or {})
+        if write_new(spark, _entry_path(root, table, number), json.dumps(asdict(version))):
+            return version
+        if base is not None:
+            raise TableChanged(f"{table}: version {number} was published by another writer; read the table again")
 
 
 def point_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
@@ -66,10 +137,10 @@ def open_table(spark: SparkSession, table: str, schema: T.StructType, root: str,
 
     Before any version was published it reads the files at ``first``, if there are any.
     """
-    current = read_text(spark, pointer_path(root, table))
+    current = current_version(spark, root, table)
     location = table_location(spark, table)
-    if current and (location is None or location.removeprefix("file:") != current.removeprefix("file:")):
-        point_table(spark, table, schema, current)
+    if current and (location is None or location.removeprefix("file:") != current.path.removeprefix("file:")):
+        point_table(spark, table, schema, current.path)
     elif location is None and exists(spark, first):
         register_table(spark, table, schema, first)
 
@@ -85,14 +156,22 @@ def declare_table(spark: SparkSession, table: str, schema: T.StructType, root: s
     return path
 
 
-def publish(df: DataFrame, table: str, root: str, schema: T.StructType | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and switch the table to it."""
+def publish(df: DataFrame, table: str, root: str, schema: T.StructType | None = None, base: int | None = None,
+            load: str | None = None, beside: dict[str, DataFrame] | None = None) -> str:
+    """Write ``df`` as a new version of ``table`` and switch the table to it; return its path.
+
+    ``beside`` holds further tables by name that switch together with it.  See
+    :func:`log_version` for ``base``; ``load`` says what wrote the version.
+    """
     spark = df.sparkSession
     schema = schema or df.schema
     path = new_version_path(root, table)
     df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(path)
-    write_text(spark, pointer_path(root, table), path)
+    written = {}
+    for name, extra in (beside or {}).items():
+        written[name] = f"{path}-{name}"
+        extra.write.mode("errorifexists").parquet(written[name])
+    rows = spark.read.schema(schema).parquet(path).count()
+    log_version(spark, root, table, path, rows, base, load, beside=written)
     point_table(spark, table, schema, path)
     return path
-
-

@@ -1,8 +1,7 @@
 """Structured Streaming versions of the load and the reports.
 
-Every stream reads its landing folder with a fixed schema, keeps one row
-per ``record_id`` with a streaming de-duplication (RocksDB state, so a
-redelivered copy never adds rows however late it arrives), and writes
+Every stream reads its landing folder with a fixed schema, counts a record by
+its first delivery only, however late copies of it arrive, and writes
 through an epoch sink so a restart after a stop neither loses nor repeats
 rows.  Lookups (decoded name-service answers) are static tables staged
 once and joined to each micro-batch.
@@ -10,19 +9,24 @@ once and joined to each micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from personae import schemas
 from personae.functions.columns import count_where, round_ratio, same_label
 from personae.operators.enrich import ANSWER, PAIR, usable_responses
+from personae.operators.quality import late_arrival_report
 from personae.plans.loads import CHECK_NAMES, checked_rows
 from personae.sources.payloads import classify_payloads, element_leaves, payload_elements
-from personae.sources.records import RECORD_KEYS, person_columns, person_leaves
-from personae.streaming.sinks import batch_writer, read_epochs, run_until_caught_up, write_epoch
+from personae.sources.records import distinct_record_leaves, person_columns
+from personae.sources.storage import exists
+from personae.streaming.sinks import read_epochs, run_until_caught_up, write_epoch
 
 USERS_WITH_ID = T.StructType([T.StructField("record_id", T.LongType()), *schemas.USERS.fields])
 QUARANTINE = "record_id bigint, reasons array<string>"
+SEEN = T.StructType([T.StructField("record_id", T.LongType())])
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -33,20 +37,28 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def distinct_record_stream(records: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Leaf columns of each record's first delivery; later copies are dropped.
+def record_writer(fn: Callable[[DataFrame, int], None], seen: str,
+                  leaves: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch function so that it gets each record once, by its first delivery, as leaf columns.
 
-    By default every record_id stays in the de-duplication state, so a copy
-    is dropped however late it lands.  With ``state_horizon`` (for example
-    "31 days") the state of a record expires once arrivals have moved that
-    far past its first delivery, which bounds the state when redeliveries
-    are known never to be later than that.
+    ``seen`` is the folder with the record_ids of every micro-batch.  Records of earlier
+    ones are left out; a replay doesn't count its own first attempt.  The history is
+    read in place, and only ids that come again leave their files.
     """
-    leaves = person_leaves(records, keep=RECORD_KEYS)
-    if state_horizon is None:
-        return leaves.dropDuplicates(["record_id"])
-    return (leaves.withWatermark("arrived_at", state_horizon)
-            .dropDuplicatesWithinWatermark(["record_id"]))
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = distinct_record_leaves(batch, leaves)
+        if exists(spark, seen):
+            earlier = read_epochs(spark, seen, SEEN).where(F.col("epoch") < epoch_id).select("record_id")
+            again = earlier.join(batch.select("record_id").distinct(), "record_id", "left_semi")
+            firsts = firsts.join(again, "record_id", "left_anti")
+        firsts.persist()
+        try:
+            fn(firsts, epoch_id)
+            write_epoch(firsts.select("record_id"), seen, epoch_id)
+        finally:
+            firsts.unpersist()
+    return run
 
 
 # --- payloads -> flat records ------------------------------------------------------------
@@ -83,13 +95,14 @@ def flat_payload_schema() -> T.StructType:
 # --- records -> users --------------------------------------------------------------------
 
 def stream_records_to_users(records: DataFrame, status: DataFrame, sink: str, quarantine: str,
-                            checkpoint: str, state_horizon: str | None = None) -> None:
+                            checkpoint: str) -> None:
     """Flatten, check and enrich each first delivery; good rows to ``sink``, bad to ``quarantine``.
 
     ``status`` is the staged pair status (:func:`personae.operators.enrich.pair_status`).
+    The ids of all records seen are kept beside the sink.
     """
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        checked = checked_rows(batch, status, ["record_id"])
+    def process(firsts: DataFrame, epoch_id: int) -> None:
+        checked = checked_rows(firsts, status, ["record_id"])
         reasons = F.array_compact(F.array(
             F.when(F.col("has_missing"), F.lit(CHECK_NAMES[0])),
             F.when(F.col("bad_birth_date"), F.lit(CHECK_NAMES[1])),
@@ -105,20 +118,21 @@ def stream_records_to_users(records: DataFrame, status: DataFrame, sink: str, qu
         finally:
             flagged.unpersist()
 
-    stream = distinct_record_stream(records, state_horizon)
-    run_until_caught_up(stream.writeStream.foreachBatch(batch_writer(process)), checkpoint)
+    run_until_caught_up(records.writeStream.foreachBatch(record_writer(process, f"{sink}-seen")), checkpoint)
 
 
 # --- hourly counts -----------------------------------------------------------------------
 
 FIRST_DELIVERY = T.StructType([T.StructField("record_id", T.LongType()),
                                T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("batch_id", T.LongType()),
+                               T.StructField("seq", T.IntegerType()),
                                T.StructField("fetched_at", T.TimestampType()),
                                T.StructField("country", T.StringType())])
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("arrived_at", "fetched_at", "country")).alias("f")
+    first = F.min(F.struct("arrived_at", "batch_id", "seq", "fetched_at", "country")).alias("f")
     return rows.groupBy("record_id").agg(first).select("record_id", "f.*")
 
 
@@ -134,7 +148,7 @@ def stream_hourly_record_counts(records: DataFrame, sink: str, checkpoint: str,
     watermark on the fetch time are dropped on the stream, which keeps the sink
     small where copies are frequent and alike.
     """
-    rows = records.select("record_id", "arrived_at", "fetched_at", F.col("user.location.country").alias("country"))
+    rows = records.select("record_id", "arrived_at", "batch_id", "seq", "fetched_at", F.col("user.location.country").alias("country"))
     if bounded_state:
         rows = (rows.where(_in_time(grace_hours)).withWatermark("fetched_at", f"{grace_hours + 1} hours")
                 .dropDuplicatesWithinWatermark(["record_id"]))
@@ -160,6 +174,53 @@ def hourly_counts_result(spark: SparkSession, sink: str, grace_hours: int = 24)
                     "country", "records"))
 
 
+# --- hourly counts with a watermark ----------------------------------------------------------
+
+FETCHED = T.StructType([T.StructField("record_id", T.LongType()),
+                        T.StructField("fetched_at", T.TimestampType()),
+                        T.StructField("country", T.StringType())])
+WINDOW_COUNT = T.StructType([T.StructField("window_start", T.TimestampType()),
+                             T.StructField("window_end", T.TimestampType()),
+                             T.StructField("country", T.StringType()),
+                             T.StructField("records", T.LongType())])
+
+
+def grace_seconds(records: DataFrame) -> int:
+    """One second more than any record of the arrival report was late."""
+    longest = late_arrival_report(records).agg(F.max("max_lag_seconds")).first()[0]
+    return max(longest or 0, 0) + 1
+
+
+def stream_late_arrival_watermark(records: DataFrame, grace: int, folder: str) -> None:
+    """Count records per hour of fetching and country on the stream, in windows that stay open for ``grace`` seconds.
+
+    A first stream reduces deliveries to one per record; a second one holds the windows
+    in its state and drops those that the watermark has passed.  Everything lies in
+    ``folder``: the first deliveries, the counts as they change, and both checkpoints.
+    """
+    def keep_new(firsts: DataFrame, epoch_id: int) -> None:
+        # The second stream may have read this epoch already, so a replay must not write it again.
+        if not exists(firsts.sparkSession, f"{folder}/first/epoch={epoch_id}/_SUCCESS"):
+            write_epoch(firsts.select("record_id", "fetched_at", F.col("p_country").alias("country")), f"{folder}/first", epoch_id)
+
+    def keep_counts(counts: DataFrame, epoch_id: int) -> None:
+        write_epoch(counts, f"{folder}/counts", epoch_id)
+
+    run_until_caught_up(records.writeStream.foreachBatch(record_writer(keep_new, f"{folder}/seen", ["p_country"])), f"{folder}/checkpoint-first")
+    firsts = read_stream(records.sparkSession, f"{folder}/first", FETCHED)
+    hour = F.window("fetched_at", "1 hour")
+    counts = (firsts.withWatermark("fetched_at", f"{grace} seconds").groupBy(hour.alias("hour"), "country")
+              .agg(F.count(F.lit(1)).alias("records"))
+              .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "country", "records"))
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(keep_counts), f"{folder}/checkpoint-counts")
+
+
+def watermark_counts_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest count of every window and country."""
+    latest = F.max_by("records", "epoch").alias("records")
+    return (read_epochs(spark, f"{folder}/counts", WINDOW_COUNT).groupBy("window_start", "window_end", "country").agg(latest))
+
+
 # --- running prediction accuracy ---------------------------------------------------------
 
 ACCURACY_PART = T.StructType([T.StructField("country", T.StringType()),
@@ -167,11 +228,10 @@ ACCURACY_PART = T.StructType([T.StructField("country", T.StringType()),
                               T.StructField("correct_predictions", T.LongType())])
 
 
-def stream_prediction_accuracy(records: DataFrame, lookup: DataFrame, sink: str,
-                               checkpoint: str, state_horizon: str | None = None) -> None:
-    """Per-country accuracy counts of each micro-batch's first deliveries."""
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = (batch.select("record_id", F.col("p_first").alias("first_name"),
+def stream_prediction_accuracy(records: DataFrame, lookup: DataFrame, sink: str, checkpoint: str) -> None:
+    """Per-country accuracy counts of the records that each micro-batch brings for the first time."""
+    def process(firsts: DataFrame, epoch_id: int) -> None:
+        rows = (firsts.select("record_id", F.col("p_first").alias("first_name"),
                              F.col("p_last").alias("last_name"), F.col("p_gender").alias("gender"),
                              F.col("p_country").alias("country"))
                 .join(lookup, PAIR, "left")
@@ -181,8 +241,8 @@ def stream_prediction_accuracy(records: DataFrame, lookup: DataFrame, sink: str,
             count_where(same_label("gender", "predicted_gender")).alias("correct_predictions")),
             sink, epoch_id)
 
-    stream = distinct_record_stream(records, state_horizon)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
+    fields = ["p_first", "p_last", "p_gender", "p_country"]
+    run_until_caught_up(records.writeStream.foreachBatch(record_writer(process, f"{sink}-seen", fields)), checkpoint)
 
 
 def prediction_accuracy_result(spark: SparkSession, sink: str) -> DataFrame:

@@ -51,6 +51,14 @@ def stream_hourly_record_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.hourly_counts_result(spark, f"{run}/counts")
 
 
+def stream_late_arrival_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run_dir(spark, data_dir, "late-arrival-watermark")
+    grace = jobs.grace_seconds(tables.read_records(spark, data_dir))
+    records = jobs.read_stream(spark, tables.stream_path(data_dir, "person_records"), schemas.RECORDS)
+    jobs.stream_late_arrival_watermark(records, grace, run)
+    return jobs.watermark_counts_result(spark, run)
+
+
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "prediction-accuracy")
     lookup = build_prediction_lookup(tables.read_name_responses(spark, data_dir), buckets=_buckets(spark))

@@ -9,8 +9,6 @@ the union of all epochs, or fold increments and upserts by key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,14 +36,3 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def batch_writer(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch function so the batch is computed once for several outputs."""
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            fn(batch, epoch_id)
-        finally:
-            batch.unpersist()
-    return run

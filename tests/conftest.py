@@ -34,3 +34,11 @@ def mid_dir(data_root):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="personae-run-")
+
+
+@pytest.fixture
+def own_dir(small_dir, scratch_dir):
+    """The small data folder under a path of its own, for tests that publish tables for it."""
+    path = os.path.join(scratch_dir, "data")
+    os.symlink(small_dir, path)
+    return path

@@ -209,13 +209,13 @@ def test_failed_merge_keeps_the_old_table(spark, table, scratch_dir):
     assert table_rows(spark, table) == [OLD_ROW]
 
 
-def test_upsert_keeps_rows_published_before_and_a_later_session_finds_them(spark, small_dir):
-    table = jobs.published_table(spark, small_dir, "upsert")
-    root = f"{workspace(spark, small_dir)}/tables"
+def test_upsert_keeps_rows_published_before_and_a_later_session_finds_them(spark, own_dir):
+    table = jobs.published_table(spark, own_dir, "upsert")
+    root = f"{workspace(spark, own_dir)}/tables"
     before = spark.table(table)
     table_store.publish(before.unionByName(spark.createDataFrame([OLD_ROW], schemas.USERS)), table, root, schemas.USERS)
-    merged = jobs.upsert_people_by_email(spark, small_dir)
+    merged = jobs.upsert_people_by_email(spark, own_dir)
     assert merged.where("first_name = 'Old' and last_name = 'Row'").count() == 1
     # A new session starts without the catalog entry.
     spark.sql(f"DROP TABLE {table}")
-    assert spark.table(jobs.published_table(spark, small_dir, "upsert")).count() == merged.count()
+    assert spark.table(jobs.published_table(spark, own_dir, "upsert")).count() == merged.count()

@@ -148,3 +148,26 @@ def test_change_history_with_one_hot_email(spark):
         got = sorted(((r.email, r.version, r.record_id, naive(r.valid_from), naive(r.valid_to))
                       for r in people.people_change_history(recs, partitions=parts).collect()), key=str)
         assert got == expected
+
+
+def test_consolidated_people_match_brute_force(spark, small_dir):
+    records = tables.read_records(spark, small_dir)
+    keys = {r.record_id: r.person_key for r in people.link_person_identities(records).collect()}
+    times = {r.record_id: r.fetched_at for r in people.flat_with_times(records).select("record_id", "fetched_at").collect()}
+    groups = {}
+    for row in R.flatten_records(records).collect():
+        groups.setdefault(keys[row.record_id], []).append(row)
+    expected = {}
+    for key, rows in groups.items():
+        rows.sort(key=lambda r: (times[r.record_id], r.record_id), reverse=True)
+        home = next((r for r in rows if r.address is not None), rows[0])
+        expected[key] = (key, len(rows), *[home[c] if c in people.HOME else next((r[c] for r in rows if r[c] is not None), None)
+                                           for c in people.PERSON_COLUMNS])
+    got = {r.person_key: tuple(r) for r in people.consolidate_person_identities(records).collect()}
+    assert got == expected
+
+
+def test_a_very_large_person_mixes_no_homes(spark):
+    items = [(i, 0, person(email="same@x.test", postcode=i, number=i, drop=["location.street"] if i > 380 else ())) for i in range(1, 401)]
+    row, = people.consolidate_person_identities(records_frame(spark, items).repartition(8)).collect()
+    assert (row.person_key, row.records, row.postcode, row.address) == (1, 400, "380", "380 Elm Road")

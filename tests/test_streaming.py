@@ -142,3 +142,42 @@ def test_payload_stream_quarantines_bad_payloads(spark, data_root, scratch_dir):
     assert expected.count() >= 1
     ok, msg = same_rows(spark_rows(bad), spark_rows(expected))
     assert ok, msg
+
+
+def test_accuracy_counts_a_record_once_over_restarts(spark, data_root, scratch_dir):
+    """Copies of a record that come with later files, or in a replay, never count again."""
+    d = os.path.join(data_root, "odd")
+    records = tables.read_records(spark, d)
+    lookup = enrich.build_prediction_lookup(tables.read_name_responses(spark, d))
+    landing, sink, ckpt = (f"{scratch_dir}/{x}" for x in ("landing", "accuracy", "ckpt"))
+
+    def run():
+        S.stream_prediction_accuracy(S.read_stream(spark, f"{landing}/*", schemas.RECORDS, max_files_per_trigger=1), lookup, sink, ckpt)
+    records.coalesce(1).write.parquet(f"{landing}/part=1")
+    run()
+    once = spark_rows(S.prediction_accuracy_result(spark, sink))
+    replay_last_epoch(ckpt)
+    records.repartition(3).write.parquet(f"{landing}/part=2")
+    run()
+    ok, msg = same_rows(spark_rows(S.prediction_accuracy_result(spark, sink)), once)
+    assert ok, msg
+
+
+def test_watermark_counts_survive_restarts(spark, small_dir, scratch_dir):
+    records = tables.read_records(spark, small_dir)
+    landing, folder = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    grace = S.grace_seconds(records)
+
+    def run():
+        S.stream_late_arrival_watermark(S.read_stream(spark, landing, schemas.RECORDS, max_files_per_trigger=1), grace, folder)
+    parts = records.orderBy("arrived_at").collect()
+    half = len(parts) // 2
+    for rows in (parts[:half], parts[half:], parts[:half]):
+        spark.createDataFrame(rows, records.schema).coalesce(1).write.mode("append").parquet(landing)
+        run()
+        replay_last_epoch(f"{folder}/checkpoint-first")
+        replay_last_epoch(f"{folder}/checkpoint-counts")
+        run()
+    got = S.watermark_counts_result(spark, folder)
+    assert got.agg(F.sum("records")).first()[0] == records.select("record_id").distinct().count()
+    assert got.count() == got.select("window_start", "country").distinct().count()
