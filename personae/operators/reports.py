@@ -9,8 +9,6 @@ table instead of a window over all rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from personae.functions.columns import birth_month, count_where, round_ratio, same_label
@@ -119,18 +117,3 @@ def first_name_diversity_by_state(users: DataFrame) -> DataFrame:
             .agg(F.sum("c").alias("people"), F.count("first_name").alias("distinct_first_names"))
             .withColumn("diversity", F.col("distinct_first_names") / F.col("people")))
 
-
-def report_items(users: DataFrame) -> DataFrame:
-    """The five reports in one table: ``report``, ``item`` and ``value``.
-
-    Items are countries, nationalities or name counts; values are people above their
-    country's mean age, states, percentages, months (1 to 12) or ages.
-    """
-    def part(name: str, df: DataFrame, item: str, value: str) -> DataFrame:
-        return df.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), F.col(value).cast("double").alias("value"))
-    parts = [part("above_average_age", above_average_age(users).groupBy("country").count(), "country", "count"),
-             part("name_diversity_histogram", name_diversity_histogram(users), "num_dist_first_names", "states_num"),
-             part("prediction_accuracy", prediction_accuracy(users), "country", "prediction_accuracy_percent"),
-             part("top_birth_month", top_birth_month(users), "country", "birth_month"),
-             part("second_highest_age", second_highest_age(users), "nationality", "second_highest_age")]
-    return reduce(DataFrame.unionByName, parts)

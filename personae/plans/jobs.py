@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from personae import schemas
 from personae.operators import approx, batches, enrich, models, people, profiles, quality, reports
-from personae.plans import loads, people_table, report_sql, run_versions
+from personae.operators.report_counts import items_from_counts, report_counts
+from personae.plans import loads, monthly_reports, people_table, report_sql, run_versions
 from personae.session import apply_defaults, database_for, fresh_name, workspace
 from personae.sources import payloads as payload_src, records as record_src, table_store, tables
-from personae.sources.storage import stage_at
+from personae.sources.storage import stage, stage_at
 
 
 def _users(spark, d):
@@ -333,7 +334,7 @@ def refresh_people_reports(spark, data_dir):
     people_now, _ = people_table.current_people(later, published_table(later, data_dir, "upsert"), f"{workspace(spark, data_dir)}/tables")
     # Written by the later session, so that the caller's can go on with the result.
     path = f"{workspace(spark, data_dir)}/{fresh_name('report-items')}"
-    return spark.read.schema(stage_at(reports.report_items(people_now), path).schema).parquet(path)
+    return spark.read.schema(stage_at(items_from_counts(stage(report_counts(people_now), "report-counts")), path).schema).parquet(path)
 
 
 def published_table_versions(spark, data_dir):
@@ -370,6 +371,13 @@ def people_table_changes(spark, data_dir):
                                            table, f"{workspace(spark, data_dir)}/tables")
 
 
+def report_changes_by_month(spark, data_dir):
+    """Every call starts from the data folder's people table and publishes the months to a table of its own."""
+    table = f"{database_for(data_dir)}.{fresh_name('by_month').replace('-', '_')}"
+    return monthly_reports.report_changes_by_month(_users(spark, data_dir), tables.read_records(spark, data_dir),
+                                                   tables.read_name_responses(spark, data_dir), table, f"{workspace(spark, data_dir)}/tables")
+
+
 # --- people across loads -----------------------------------------------------------------
 
 def latest_record_per_email(spark, data_dir):

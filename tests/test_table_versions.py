@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from personae import schemas
+from personae.operators.report_counts import items_from_counts, report_counts
 from personae.plans import jobs, people_table, run_versions
 from personae.session import workspace
 from personae.sources import table_store, tables
@@ -129,7 +130,7 @@ def test_reports_of_a_later_session_see_the_merge(spark, own_dir):
     spark.sql(f"DROP TABLE {table}")
     people, number = people_table.current_people(spark.newSession(), table, f"{workspace(spark, own_dir)}/tables")
     assert number == 1
-    assert same_rows(spark_rows(jobs.reports.report_items(people)), first)[0]
+    assert same_rows(spark_rows(items_from_counts(report_counts(people))), first)[0]
 
 
 def test_runs_load_in_turn_and_only_once(spark, table, scratch_dir):
