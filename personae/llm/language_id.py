@@ -27,7 +27,12 @@ from personae.llm.text import as_bytes, map_rows
 from personae.session import fresh_name
 
 LETTERS = re.compile(r"[^\W\d_]+")
-MAX_PIECE, MAX_WORD = 8, 32
+# Words of up to so many characters are scored in one table, longer ones in a window that moves along them.
+SHORT_WORD = 32
+# Longer words aren't learned from (but scored whole).
+LONGEST_LEARNED = 64
+# Characters of long words to score at a time.
+LONG_WORD_CHARS = 1 << 20
 # About so many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 400
 EM_STEPS = 3
@@ -46,7 +51,7 @@ def codes(texts: list[str]) -> np.ndarray:
 
 
 class Pieces:
-    """Pieces of a sentencepiece vocabulary of up to ``MAX_PIECE`` characters, found by hash.
+    """All pieces of a sentencepiece vocabulary, found by hash.
 
     Piece 0 stands for any single character that is no piece itself.
     """
@@ -57,14 +62,22 @@ class Pieces:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = {p for p in map(model.id_to_piece, range(3, model.get_piece_size())) if len(p) <= MAX_PIECE}
-        keys = np.ones(len(pieces), np.uint64)
-        for i, piece in enumerate(sorted(pieces)):
+        pieces = sorted(set(map(model.id_to_piece, range(3, model.get_piece_size()))))
+        self.longest = max(map(len, pieces))
+        keys, beginnings = np.ones(len(pieces), np.uint64), set()
+        for i, piece in enumerate(pieces):
             for code in codes([piece]):
                 keys[i:i + 1] = keys[i:i + 1] * self.FACTOR + code
+                beginnings.add(int(keys[i]))
         self.keys = np.sort(keys)
+        self.beginnings = np.sort(np.fromiter(beginnings, np.uint64, len(beginnings)))
         self.size = len(keys) + 1
 
+    def may_go_on(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is the beginning of a piece."""
+        at = np.minimum(np.searchsorted(self.beginnings, keys), len(self.beginnings) - 1)
+        return self.beginnings[at] == keys
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The piece of each key, 0 if there is none."""
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -85,13 +98,15 @@ class Lattice:
         row = np.repeat(np.arange(len(words)), self.sizes)
         start = np.arange(len(letters)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         at, keys, edges = np.arange(len(letters)), np.ones(len(letters), np.uint64), []
-        for length in range(1, MAX_PIECE + 1):
+        for length in range(1, pieces.longest + 1):
             inside = start[at] + length <= self.sizes[row[at]]
             at = at[inside]
             keys = keys[inside] * Pieces.FACTOR + letters[at + length - 1]
             piece = pieces.find(keys)
             hit = at if length == 1 else at[piece > 0]
             edges.append((start[hit] + length, row[hit], start[hit], piece if length == 1 else piece[piece > 0]))
+            longer = pieces.may_go_on(keys)
+            at, keys = at[longer], keys[longer]
         columns = [np.concatenate(c) for c in zip(*edges)]
         order = np.argsort(columns[0] << 32 | columns[1], kind="stable")
         self.end, self.row, self.start, self.piece = (c[order] for c in columns)
@@ -109,6 +124,32 @@ class Lattice:
                 total[rows[first], end] = np.add.reduceat(total[rows, self.start[e]] * probability[self.piece[e]], first)
         return total
 
+    def log_forward(self, probability: np.ndarray, longest: int) -> np.ndarray:
+        """Log-probability of each whole word, for words of any length.
+
+        Only the places that a piece can reach back to are kept, and they are scaled up as
+        the probability falls.
+        """
+        places = longest + 1
+        recent = np.zeros((len(self.sizes), places, probability.shape[1]))
+        recent[:, 0] = 1
+        scale, result = np.zeros((2, len(self.sizes), probability.shape[1]))
+        by_size = np.argsort(self.sizes, kind="stable")
+        ended = np.searchsorted(self.sizes[by_size], np.arange(self.sizes.max(initial=0) + 2))
+        for end in range(1, self.sizes.max(initial=0) + 1):
+            e = slice(self.bounds[end], self.bounds[end + 1])
+            rows = self.row[e]
+            first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+            going = rows[first]
+            recent[going, end % places] = np.add.reduceat(recent[rows, self.start[e] % places] * probability[self.piece[e]], first)
+            done = by_size[ended[end]:ended[end + 1]]
+            result[done] = np.log(recent[done, end % places]) + scale[done]
+            if end % 8 == 0:
+                highest = recent[going].max(axis=1)
+                recent[going] /= highest[:, None]
+                scale[going] += np.log(highest)
+        return result
+
     def expected_pieces(self, probability: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece when each word occurs ``counts`` times."""
         ahead = self.forward(probability)[:, :, 0]
@@ -125,14 +166,27 @@ class Lattice:
 
 
 def split_words(chunk: str) -> list[str]:
-    """Lower-case letter runs with the start mark; very long ones are cut every ``MAX_WORD`` characters."""
-    return [word[i:i + MAX_WORD] for run in LETTERS.findall(chunk) for word in [START + run.lower()]
-            for i in range(0, len(word), MAX_WORD)]
+    """Lower-case letter runs with the start mark."""
+    return [START + run.lower() for run in LETTERS.findall(chunk)]
+
+
+def word_logs(words: list[str], probability: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Log-probability of each whole word under every language."""
+    logs, sizes = np.zeros((len(words), probability.shape[1])), np.array([len(w) for w in words], np.int64)
+    short = np.flatnonzero(sizes <= SHORT_WORD)
+    lattice = Lattice([words[i] for i in short], pieces)
+    logs[short] = np.log(lattice.forward(probability)[np.arange(len(short)), lattice.sizes])
+    long = np.flatnonzero(sizes > SHORT_WORD)
+    long = long[np.argsort(sizes[long], kind="stable")]
+    for part in np.split(long, np.flatnonzero(np.diff(np.cumsum(sizes[long]) // LONG_WORD_CHARS)) + 1):
+        if len(part):
+            logs[part] = Lattice([words[i] for i in part], pieces).log_forward(probability, pieces.longest)
+    return logs
 
 
 def fit_language(texts: list[str], pieces: Pieces) -> np.ndarray:
-    """Piece probabilities of one language."""
-    counts = Counter(w for t in texts for w in split_words(t))
+    """Piece probabilities of one language, from words of up to ``LONGEST_LEARNED`` characters."""
+    counts = Counter(w for t in texts for w in split_words(t) if len(w) <= LONGEST_LEARNED)
     lattice, n = Lattice(list(counts), pieces), np.array(list(counts.values()), float)
     probability = np.full((pieces.size, 1), 1 / pieces.size)
     for _ in range(EM_STEPS):
@@ -203,11 +257,9 @@ class TextScorer:
             for word in split_words(chunk.decode()):
                 uses.append(words.setdefault(word, len(words)))
                 owners.append(i)
-        lattice = Lattice(list(words), self.pieces)
-        total = lattice.forward(self.probability)[np.arange(len(words)), lattice.sizes]
         scores = np.zeros((len(chunks), self.scores.shape[1]))
         if words:
-            logs = np.column_stack([np.log(np.maximum(total, 1e-300)), lattice.sizes])[uses]
+            logs = np.column_stack([word_logs(list(words), self.probability, self.pieces), [len(w) for w in words]])[uses]
             scores = np.stack([np.bincount(owners, column, len(chunks)) for column in logs.T], axis=1)
         self.known.update(zip(chunks, range(len(self.scores), len(self.scores) + len(chunks))))
         self.scores = np.concatenate([self.scores, scores])

@@ -180,22 +180,32 @@ def test_gross_rule_breakers_go_on_any_host(spark):
 def test_segmentations_are_summed():
     pieces = language_id.read_pieces(tokenizer_path("piece_bpe_32k.model"))
     probability = np.random.default_rng(0).random((pieces.size, 2))
-    word = "▁" + "banana"
+    pieces_of = {}
 
-    def brute(rest):
-        if not rest:
-            return np.ones(2)
-        total = np.zeros(2)
-        for n in range(1, min(len(rest), language_id.MAX_PIECE) + 1):
+    def piece(text):
+        if text not in pieces_of:
             key = np.ones(1, np.uint64)
-            for code in language_id.codes([rest[:n]]):
+            for code in language_id.codes([text]):
                 key = key * pieces.FACTOR + code
-            piece = int(pieces.find(key)[0])
-            if piece or n == 1:
-                total = total + probability[piece] * brute(rest[n:])
-        return total
-    lattice = language_id.Lattice(["▁a", word], pieces)
-    assert np.allclose(lattice.forward(probability)[1, len(word)], brute(word))
+            pieces_of[text] = int(pieces.find(key)[0])
+        return pieces_of[text]
+
+    def brute(word):
+        """Sum over all segmentations, from the end of the word; in logarithms, as long words underflow."""
+        after = [None] * len(word) + [np.zeros(2)]
+        for i in reversed(range(len(word))):
+            ways = [np.log(probability[piece(word[i:j])]) + after[j] for j in range(i + 1, len(word) + 1)
+                    if j == i + 1 or j - i <= 40 and piece(word[i:j])]
+            after[i] = np.logaddexp.reduce(ways)
+        return after[0]
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    longest = max((p for p in map(model.id_to_piece, range(3, model.get_piece_size())) if p[1:].isalpha()), key=len)
+    assert len(longest) > 8 and piece(longest)
+    rng = random.Random(2)
+    letters = lambda n: "▁" + "".join(rng.choice("abcdeinorstß") for _ in range(n))
+    words = ["▁a", "▁banana", longest, longest + "ing", letters(31), letters(32), letters(33), letters(70), letters(3000), "▁" + longest[1:] * 9]
+    assert np.allclose(language_id.word_logs(words, probability, pieces), [brute(w) for w in words])
 
 
 def test_languages_of_held_out_texts(spark, mid_dir):
