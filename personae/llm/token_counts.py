@@ -2,12 +2,14 @@
 
 The words are held as one flat array of symbols.  In each step every word
 merges its pair of lowest rank, wherever that pair stands in it, until no word
-has a pair left to merge; what counts is the number of symbols that remain.
+has a pair left to merge; what counts is the number of symbols that remain.  Very long
+words are merged in the same steps, but a step touches only the places that change.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import re
 import unicodedata
@@ -23,6 +25,8 @@ from personae.llm.word_encoder import byte_characters
 NO_RANK = np.iinfo(np.int32).max
 WORDS_AT_ONCE = 50_000
 REMEMBERED = 800_000
+# Words of more bytes are merged one at a time.
+LONG_WORD = 2_000
 
 
 class MergeTable:
@@ -60,8 +64,66 @@ class MergeTable:
         return found, len(parts) - 1
 
 
+def count_long(word: bytes, table: MergeTable) -> int:
+    """Symbols left of a very long word after all merges.
+
+    Places wait under the rank of the pair that begins there.  A merged pair can only
+    take part in merges of higher rank, so each rank comes up once, and only the
+    pairs beside a merge get a new rank.
+    """
+    data = np.frombuffer(word, np.uint8)
+    n = left = len(data)
+    symbols = np.append(table.inner[data[:-1]], table.final[data[-1]])
+    after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+    ranks = np.full(n, NO_RANK, np.int32)
+    waiting: dict[int, list[np.ndarray]] = {}
+    queue: list[int] = []
+
+    def rank_again(places: np.ndarray) -> None:
+        places = places[after[places] < n]
+        ranks[places] = table.rank(symbols[places], symbols[after[places]])
+        places = places[ranks[places] != NO_RANK]
+        places = places[np.argsort(ranks[places], kind="stable")]
+        for part in np.split(places, np.flatnonzero(np.diff(ranks[places])) + 1):
+            if len(part):
+                rank = int(ranks[part[0]])
+                if rank not in waiting:
+                    heapq.heappush(queue, rank)
+                waiting.setdefault(rank, []).append(part)
+
+    rank_again(np.arange(n))
+    while queue:
+        rank = heapq.heappop(queue)
+        places = np.unique(np.concatenate(waiting.pop(rank)))
+        places = places[ranks[places] == rank]
+        if not len(places):
+            continue
+        # In a run of overlapping pairs, such as a a a a, every second one is merged.
+        index = np.arange(len(places))
+        overlaps = np.r_[False, after[places[:-1]] == places[1:]]
+        places = places[(index - np.maximum.accumulate(np.where(overlaps, 0, index))) % 2 == 0]
+        gone = after[places]
+        symbols[places] = table.merged[rank]
+        ranks[places] = ranks[gone] = NO_RANK
+        after[places] = after[gone]
+        inside = after[places] < n
+        before[after[places[inside]]] = places[inside]
+        left -= len(places)
+        beside = before[places]
+        changed = np.union1d(places, beside[beside >= 0])
+        ranks[changed] = NO_RANK
+        rank_again(changed)
+    return left
+
+
 def count_symbols(words: list[bytes], table: MergeTable) -> np.ndarray:
     """Symbols left of each (non-empty) word after all merges."""
+    long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+    if long:
+        # A single byte stands in for each long word.
+        counts = count_symbols([b"a" if len(w) > LONG_WORD else w for w in words], table)
+        counts[long] = [count_long(words[i], table) for i in long]
+        return counts
     lengths = np.array([len(w) for w in words], np.int64)
     data = np.frombuffer(b"".join(words), np.uint8)
     symbols = table.inner[data]

@@ -20,6 +20,8 @@ from personae.llm.text import map_rows
 
 # About so many transcripts with known roles are learned from.
 SAMPLE = 2_000
+# A label marks speakers if at least this share of a role's turns begins with it, and it hardly stands elsewhere.
+SPEAKER_SHARE, FIRST_LINE_SHARE = 0.01, 0.9
 # A short label at the start of a line: "User:", "### Assistant:", "[bot]", "Q:", ">>".
 MARKER = re.compile(r"\s*(?:[#*\[<|]+\s*)?([A-Za-z]{1,12}(?: \d{1,2})?)\s*(?:[\]>*|]*\s*:|[\]>|]+)[*\]]*\s*|\s*(>{2,})\s*")
 
@@ -49,6 +51,7 @@ class RoleModel:
     step: np.ndarray
     seen: list[dict[str, np.ndarray]]
     unseen: list[np.ndarray]
+    speakers: set[str]
 
     def states(self, lines: list[str]) -> list[int]:
         """The most probable state of every line: 2 * role, plus 1 for later lines of a turn."""
@@ -95,23 +98,34 @@ def fit_roles(examples: list[list[tuple[str, str]]]) -> RoleModel | None:
             for counts, value in zip(seen, row):
                 counts.setdefault(value, np.full(n, 0.1))[state] += 1
     totals = [sum(counts.values()) + 0.1 for counts in seen]
+    first_lines = sum(seen[0].values())[::2]
+    speakers = {label for label, counts in seen[0].items() if label and (counts[::2] >= SPEAKER_SHARE * first_lines).any()
+                and counts[::2].sum() >= FIRST_LINE_SHARE * counts.sum()}
     return RoleModel(roles, np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
                      [{v: np.log(c / t) for v, c in counts.items()} for counts, t in zip(seen, totals)],
-                     [np.log(0.1 / t) for t in totals])
+                     [np.log(0.1 / t) for t in totals], speakers)
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """The canonical form of a conversation."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """The canonical form of a conversation.
+
+    Turn marks begin with ``<|`` and a letter.  Where a text has ``<|`` itself, the bar is
+    doubled, so no text can pass for a mark; replacing ``<||`` by ``<|`` gives it back.
+    """
+    return "".join(f"<|{role}|>\n{text.replace('<|', '<||')}\n<|end|>\n" for role, text in turns)
 
 
 def parse(transcript: str, model: RoleModel) -> list[tuple[str, str]]:
-    """The turns of a transcript, speaker markers removed from their first lines."""
+    """The turns of a transcript, without the speaker markers on their first lines.
+
+    A label that the model doesn't know as a speaker's is text and stays.
+    """
     turns: list[tuple[str, list[str]]] = []
     lines = transcript.split("\n")
     for line, state in zip(lines, model.states(lines)):
         if state % 2 == 0 or not turns:
-            turns.append((model.roles[state // 2], [line[marker_of(line)[1]:]]))
+            label, text_from = marker_of(line)
+            turns.append((model.roles[state // 2], [line[text_from:] if label in model.speakers else line]))
         else:
             turns[-1][1].append(line)
     return [(role, "\n".join(own)) for role, own in turns]
