@@ -28,7 +28,7 @@ LONGEST = 5
 # Entries of the table of word pairs, whatever the size of the corpus.
 PAIR_SLOTS = 1 << 24
 # A shard of the corpus: about so many bytes of text.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 6 << 20
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]")
 WORD, SPACE, BREAK = 0, 1, 2
 KIND = np.full(256, WORD, np.uint8)
@@ -137,7 +137,7 @@ def unescaped(word: bytes) -> bytes:
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many word pairs of a task's texts fall in each slot."""
-    counts = np.zeros(PAIR_SLOTS, np.int64)
+    counts = np.zeros(PAIR_SLOTS, np.int32)
     for texts, langs in shards(batches):
         shard = Shard(texts, langs)
         if len(shard.words) > 1:
@@ -145,7 +145,7 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     used = np.flatnonzero(counts)
     for i in range(0, len(used), 100_000):
         part = used[i:i + 100_000]
-        yield pa.RecordBatch.from_pydict({"slot": part, "pairs": counts[part]})
+        yield pa.RecordBatch.from_pydict({"slot": part, "pairs": counts[part].astype(np.int64)})
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
@@ -270,7 +270,8 @@ def collocations(documents: DataFrame, least: int = 100, best: int = 2000) -> Da
                     F.array_join(F.slice("words", F.col("cut") + 1, F.col("n_words") - F.col("cut")), " ").alias("right")))
     left = phrases.select("lang", F.col("phrase").alias("left"), F.col("times").alias("l"))
     right = phrases.select("lang", F.col("phrase").alias("right"), F.col("times").alias("r"))
-    totals = counts.where("n_words = 0").select("lang", F.col("times").alias("n"))
+    # Staged, so that Spark knows it has a row for each language only.
+    totals = stage(counts.where("n_words = 0").select("lang", F.col("times").alias("n")), "language-sizes")
     scored = (cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).join(totals, "lang")
               .withColumn("score", F.expr("cast(1000 as decimal(4,0)) * cast(a as decimal(17,0)) * cast(n as decimal(17,0)) "
                                           "div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")))
