@@ -322,3 +322,17 @@ def test_pipeline_keeps_one_row_of_a_repeated_document(spark, small_dir):
     docs = frame(spark, rows).select("doc_id", "text", "lang", "source")
     left = pipeline.one_of_each_group(spark, docs, small_dir).collect()
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, text), (1, text), (3, other)]
+
+
+def test_pipeline_keeps_clashing_columns_and_takes_an_empty_table(spark, small_dir):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    documents = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    clashing = documents.selectExpr("*", "concat('own ', doc_id) as row_key", "'x' as document")
+    for name, stage in pipeline.STAGES[:-1]:
+        left = stage(spark, clashing, small_dir)
+        assert left.columns == clashing.columns, name
+        assert left.count() > 0 and left.where("row_key <> concat('own ', doc_id) or document <> 'x'").count() == 0, name
+    docs = documents.where("false")
+    for name, stage in pipeline.STAGES:
+        docs = pipeline.stage(stage(spark, docs, small_dir), "test-empty")
+        assert docs.count() == 0, name
