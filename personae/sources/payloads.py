@@ -48,10 +48,11 @@ def _is_json_object(body: Column) -> Column:
 
     The parsers read one value and ignore what follows it.  Within brackets, text
     after the value is an error, and as a field's value a second element is one too.
+    A text that passes both is one value, and an object if it begins with a brace.
     """
     alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     as_value = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.json_object_keys(body).isNotNull() & alone.isNotNull() & as_value.isNotNull()
+    return body.rlike(r"^[ \t\r\n]*\{") & alone.isNotNull() & as_value.isNotNull()
 
 
 def payload_reason() -> Column:
