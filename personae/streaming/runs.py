@@ -15,7 +15,7 @@ from personae import schemas
 from personae.operators.enrich import build_prediction_lookup, pair_status
 from personae.session import apply_defaults, fresh_name, workspace
 from personae.sources import tables
-from personae.streaming import jobs
+from personae.streaming import jobs, name_answers
 from personae.streaming.sinks import read_epochs
 
 
@@ -74,3 +74,11 @@ def stream_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                                  schemas.NAME_RESPONSES)
     jobs.stream_prediction_lookup(responses, f"{run}/lookup", f"{run}/checkpoint")
     return jobs.prediction_lookup_result(spark, f"{run}/lookup")
+
+
+def stream_join_name_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run_dir(spark, data_dir, "name-answers")
+    records = jobs.read_stream(spark, tables.stream_path(data_dir, "person_records"), schemas.RECORDS)
+    responses = jobs.read_stream(spark, tables.stream_path(data_dir, "name_responses"), schemas.NAME_RESPONSES)
+    name_answers.stream_join_name_answers(records, responses, run)
+    return name_answers.answered_records(spark, run)

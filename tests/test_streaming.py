@@ -8,7 +8,7 @@ from personae import schemas
 from personae.operators import enrich, reports
 from personae.plans import jobs
 from personae.sources import tables
-from personae.streaming import jobs as S
+from personae.streaming import jobs as S, name_answers as N, runs
 from personae.streaming.sinks import read_epochs
 from tests.compare import same_rows, spark_rows
 
@@ -181,3 +181,27 @@ def test_watermark_counts_survive_restarts(spark, small_dir, scratch_dir):
     got = S.watermark_counts_result(spark, folder)
     assert got.agg(F.sum("records")).first()[0] == records.select("record_id").distinct().count()
     assert got.count() == got.select("window_start", "country").distinct().count()
+
+
+def test_name_answers_meet_records_in_any_order(spark, small_dir, scratch_dir):
+    """Whichever stream runs ahead, and after restarts, replays and later copies, each record comes out once."""
+    records, responses = tables.read_records(spark, small_dir), tables.read_name_responses(spark, small_dir)
+    expected = spark_rows(runs.stream_join_name_answers(spark, small_dir))
+    early = F.col("requested_at") < F.lit("2025-01-01")
+    people, answers, folder = (f"{scratch_dir}/{x}" for x in ("people", "answers", "run"))
+
+    def run():
+        N.stream_join_name_answers(S.read_stream(spark, people, schemas.RECORDS), S.read_stream(spark, answers, schemas.NAME_RESPONSES), folder)
+    records.where("arrived_at < '2024-06-01'").coalesce(1).write.parquet(people)
+    responses.where(early).coalesce(1).write.parquet(answers)
+    run()
+    replay_last_epoch(f"{folder}/checkpoint-answered")
+    records.coalesce(1).write.mode("append").parquet(people)
+    run()
+    waiting = N.waiting_records(spark, folder).count()
+    responses.where(~early).coalesce(1).write.mode("append").parquet(answers)
+    run()
+    ok, msg = same_rows(spark_rows(N.answered_records(spark, folder)), expected)
+    assert ok, msg
+    named = spark_rows(enrich.record_names(records).where("first_name IS NOT NULL AND last_name IS NOT NULL"))
+    assert N.waiting_records(spark, folder).count() == len(named) - len(expected) < waiting
