@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from personae import schemas
 from personae.operators import approx, batches, enrich, models, people, profiles, quality, reports
 from personae.operators.report_counts import items_from_counts, report_counts
-from personae.plans import loads, monthly_reports, people_table, report_sql, run_versions
+from personae.plans import loads, monthly_reports, people_table, recovery, report_sql, run_versions
 from personae.session import apply_defaults, database_for, fresh_name, workspace
 from personae.sources import payloads as payload_src, records as record_src, table_store, tables
 from personae.sources.storage import stage, stage_at
@@ -345,6 +345,11 @@ def published_table_versions(spark, data_dir):
     return run_versions.listed_versions(spark, versions)
 
 
+def recover_failed_runs(spark, data_dir):
+    """The people that failed load runs would have brought, had each been judged alone."""
+    return recovery.recover_failed_runs(_payloads(spark, data_dir), tables.read_name_responses(spark, data_dir)).people
+
+
 def people_snapshot_as_of(spark, data_dir, as_of=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)):
     return people_table.people_snapshot_as_of(_users(spark, data_dir), tables.read_records(spark, data_dir),
                                               tables.read_name_responses(spark, data_dir), as_of)
