@@ -2,7 +2,7 @@
 
 The checks of all runs are computed together, and the rows of all runs that pass are
 written in one job, a folder for each run.  The runs then switch the table one after
-the other, each with its own entry in the table's log.
+the other, each with its own line in the table's log.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from personae.sources.payloads import classify_payloads, element_leaves, payload
 from personae.sources.storage import delete_own, stage_at
 
 RUN_KEYS = ["batch_id", "loaded_at"]
+# An entry of the log takes a store about as long for many versions as for one.
+LOGGED_TOGETHER = 100
 
 
 def run_outcomes(classified: DataFrame, checked: DataFrame) -> DataFrame:
@@ -60,13 +62,16 @@ def load_runs(payloads: DataFrame, responses: DataFrame, table: str, root: str)
         if new:
             wanted = spark.createDataFrame([(run["batch_id"],) for run in new], "batch_id bigint")
             folder = table_store.new_version_path(root, table)
+            # Each task puts its files in place itself; nothing reads the folder before its versions are logged.
             (checked.join(wanted, "batch_id", "left_semi").select("batch_id", *schemas.USER_COLUMNS)
-             .hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(folder))
-            stored = {r["batch_id"]: r["count"] for r in spark.read.parquet(folder).groupBy("batch_id").count().collect()}
-            for run in new:
-                batch = run["batch_id"]
-                table_store.log_version(spark, root, table, f"{folder}/batch_id={batch}", stored[batch],
-                                        load=_load_name(batch), loaded_at=run["loaded_at"])
+             .hint("rebalance", "batch_id").write.partitionBy("batch_id")
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder))
+            rows = spark.read.schema(f"{schemas.ddl(schemas.USERS)}, batch_id bigint").parquet(folder)
+            stored = {r["batch_id"]: r["count"] for r in rows.groupBy("batch_id").count().collect()}
+            made = [table_store.Version(0, f"{folder}/batch_id={run['batch_id']}", stored[run["batch_id"]],
+                                        _load_name(run["batch_id"]), run["loaded_at"]) for run in new]
+            for i in range(0, len(made), LOGGED_TOGETHER):
+                table_store.log_versions(spark, root, table, made[i:i + LOGGED_TOGETHER])
     finally:
         delete_own(spark, scratch)
     return table_store.versions(spark, root, table)

@@ -1,8 +1,8 @@
 """Publishing a table all or nothing, as numbered versions.
 
 Every publish writes a complete new version folder and then adds one entry to the
-table's log, a folder of small numbered files beside the versions.  That entry is the
-switch: readers see either the old rows or the new ones, and a write that fails before
+table's log, a folder of small numbered files beside the versions.  An entry has a line
+for each version; loads of many runs at once log many with it.  That entry is the switch: readers see either the old rows or the new ones, and a write that fails before
 it leaves the old version in place.  Tables written beside a version (a quarantine, a
 list of changes) are named in the same entry, so they switch together with it.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,7 +32,7 @@ class TableChanged(RuntimeError):
 
 @dataclass
 class Version:
-    """One entry of a table's log."""
+    """One line of a table's log."""
 
     number: int
     path: str
@@ -79,7 +79,7 @@ def new_version_path(root: str, table: str) -> str:
 
 
 def log_folder(root: str, table: str) -> str:
-    """The folder with one small file for each version of a table, named by its number."""
+    """The folder with a table's log: small files, each named by the number of its first version."""
     return f"{root.rstrip('/')}/{_short(table)}.log"
 
 
@@ -87,40 +87,48 @@ def _entry_path(root: str, table: str, number: int) -> str:
     return f"{log_folder(root, table)}/{number:010d}.json"
 
 
-def _numbers(spark: SparkSession, root: str, table: str) -> list[int]:
-    return sorted(int(name[:-5]) for name in list_names(spark, log_folder(root, table)) if name.endswith(".json") and name[:-5].isdigit())
-
-
-def _entry(spark: SparkSession, root: str, table: str, number: int) -> Version:
-    return Version(**json.loads(read_small(spark, _entry_path(root, table, number))))
+LOG_LINE = "number int, path string, rows bigint, load string, loaded_at string, beside map<string, string>"
 
 
 def versions(spark: SparkSession, root: str, table: str) -> list[Version]:
     """All published versions, oldest first."""
-    return [_entry(spark, root, table, n) for n in _numbers(spark, root, table)]
+    if not exists(spark, log_folder(root, table)):
+        return []
+    lines = spark.read.schema(LOG_LINE).option("pathGlobFilter", "*.json").json(log_folder(root, table))
+    return [Version(**line.asDict()) for line in lines.orderBy("number").collect()]
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> Version | None:
     """The version published last, by whatever session."""
-    numbers = _numbers(spark, root, table)
-    return _entry(spark, root, table, numbers[-1]) if numbers else None
+    files = [name for name in list_names(spark, log_folder(root, table)) if name.endswith(".json") and name[:-5].isdigit()]
+    if not files:
+        return None
+    return Version(**json.loads(read_small(spark, f"{log_folder(root, table)}/{max(files)}").splitlines()[-1]))
 
 
-def log_version(spark: SparkSession, root: str, table: str, path: str, rows: int, base: int | None = None,
-                load: str | None = None, loaded_at: str | None = None, beside: dict[str, str] | None = None) -> Version:
-    """Switch the table to the version written at ``path``.
+def log_versions(spark: SparkSession, root: str, table: str, new: list[Version], base: int | None = None) -> list[Version]:
+    """Switch the table to the ``new`` versions, one after the other, with one entry; return them with their numbers.
 
-    With ``base``, the number of the version that the new one was made from (0 for none),
-    this fails if another version has been published since.  Without it the new version
-    follows whatever is there.
+    With ``base``, the number of the version that the first one was made from (0 for none),
+    this fails if another version has been published since.  Without it the new versions
+    follow whatever is there.
     """
     while True:
-        number = (max(_numbers(spark, root, table), default=0) if base is None else base) + 1
-        version = Version(number, path, rows, load, loaded_at, beside or {})
-        if write_new(spark, _entry_path(root, table, number), json.dumps(asdict(version))):
-            return version
+        current = current_version(spark, root, table)
+        last = current.number if current else 0
+        if base is None or base == last:
+            numbered = [replace(version, number=last + i) for i, version in enumerate(new, 1)]
+            # An entry is named by its first version, so of writers that follow the same one only one succeeds.
+            if write_new(spark, _entry_path(root, table, last + 1), "\n".join(json.dumps(asdict(version)) for version in numbered)):
+                return numbered
         if base is not None:
-            raise TableChanged(f"{table}: version {number} was published by another writer; read the table again")
+            raise TableChanged(f"{table}: version {base + 1} was published by another writer; read the table again")
+
+
+def log_version(spark: SparkSession, root: str, table: str, path: str, rows: int, base: int | None = None,
+                load: str | None = None, loaded_at: str | None = None, beside: dict[str, str] | None = None) -> Version:
+    """Switch the table to the version written at ``path``; see :func:`log_versions` for ``base``."""
+    return log_versions(spark, root, table, [Version(0, path, rows, load, loaded_at, beside or {})], base)[0]
 
 
 def point_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:

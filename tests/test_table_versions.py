@@ -1,6 +1,7 @@
 """The log of published versions, writers that meet, and the jobs that change the people table."""
 
 import datetime as dt
+import os
 import threading
 import uuid
 
@@ -67,6 +68,19 @@ def test_of_many_writers_one_gets_each_version(spark, table, scratch_dir):
     assert len(won) == 1 and [v.rows for v in table_store.versions(spark, scratch_dir, table)] == won
 
 
+def test_many_versions_share_an_entry_of_the_log(spark, table, scratch_dir):
+    made_up = [table_store.Version(0, f"/made-up/{i}", i) for i in range(250)]
+    table_store.log_version(spark, scratch_dir, table, "/made-up/first", 1)
+    assert [v.number for v in table_store.log_versions(spark, scratch_dir, table, made_up)] == list(range(2, 252))
+    # A writer that started from a version in the middle of an entry is too late as well.
+    with pytest.raises(table_store.TableChanged):
+        table_store.log_version(spark, scratch_dir, table, "/made-up/late", 1, base=100)
+    table_store.log_version(spark, scratch_dir, table, "/made-up/last", 7, base=251)
+    found = table_store.versions(spark, scratch_dir, table)
+    assert [v.number for v in found] == list(range(1, 253)) and table_store.current_version(spark, scratch_dir, table) == found[-1]
+    assert len([name for name in os.listdir(table_store.log_folder(scratch_dir, table)) if name.endswith(".json")]) == 3
+
+
 def test_repair_publishes_table_and_quarantine_together(spark, table, scratch_dir):
     rows = [GOOD | {"email": "ANA@example.com", "last_name": "Kept"}, GOOD | {"email": "ANA@example.com", "last_name": "Kept"},
             GOOD | {"email": "nobody"}, GOOD | {"longitude": "200"}, GOOD | {"phone": "none"}]
