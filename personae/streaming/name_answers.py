@@ -1,7 +1,8 @@
 """Landed people joined live with the answers of the name service.
 
 Records and answers are two streams, and either may run ahead of the other.
-Both wait in the state of a stream join until their counterpart arrives.
+Both wait in files until their counterpart arrives: new records are matched with
+the answers so far, and new answers with the records so far.
 """
 
 from __future__ import annotations
@@ -11,55 +12,78 @@ from pyspark.sql import types as T
 
 from personae import schemas
 from personae.operators.enrich import ANSWER, PAIR, usable_responses
-from personae.sources.storage import exists
-from personae.streaming.jobs import read_stream, record_writer
+from personae.streaming.jobs import record_writer
 from personae.streaming.sinks import read_epochs, run_until_caught_up, write_epoch
 
 NAMED = T.StructType([T.StructField("record_id", T.LongType()), *schemas.USERS.fields[:2],
                       T.StructField("arrived_at", T.TimestampType())])
 ANSWERED = T.StructType([*NAMED.fields, T.StructField("answered_at", T.TimestampType()),
                          T.StructField("response_id", T.LongType()), *schemas.USERS.fields[17:]])
+GIVEN = T.StructType([*schemas.USERS.fields[:2], *ANSWERED.fields[4:]])
+# Matches found when the record came, and those found when the answer came.
+MATCHED = ("answered-records", "answered-waiting")
 
 
-def stream_join_name_answers(records: DataFrame, responses: DataFrame, folder: str, shares: int = 4) -> None:
-    """Match each record with the usable answers for its exact name pair, as both arrive.
+def _earliest_answers(answers: DataFrame) -> DataFrame:
+    """One answer per name pair: the first one given, then the one with the lowest id."""
+    first = F.min_by(F.struct("answered_at", "response_id", *ANSWER), F.struct("answered_at", "response_id")).alias("a")
+    return answers.groupBy(*PAIR).agg(first).select(*PAIR, "a.*")
 
-    A first stream reduces deliveries to one per record; a second one joins them with the
-    answers.  Neither side expires, because each may wait any length of time.  The records of
-    one pair are spread over ``shares`` tasks, which all get its answers, so that a frequent
-    pair doesn't fill the state of a single task.  Everything lies in ``folder``.
+
+def stream_join_name_answers(records: DataFrame, responses: DataFrame, folder: str) -> None:
+    """Match each record with the earliest usable answer for its exact name pair, as both arrive.
+
+    One stream takes the first delivery of each record, the other the answers; each
+    micro-batch is matched with all that the other stream has brought so far.  So either side may wait
+    any length of time.  The streams take turns, so that neither misses what the other is
+    just writing.  Everything lies in ``folder``.
     """
-    def keep_new(firsts: DataFrame, epoch_id: int) -> None:
-        # The join may have read this epoch already, so a replay must not write it again.
-        if not exists(firsts.sparkSession, f"{folder}/first/epoch={epoch_id}/_SUCCESS"):
-            write_epoch(firsts.select("record_id", F.col("p_first").alias("first_name"), F.col("p_last").alias("last_name"),
-                                      "arrived_at"), f"{folder}/first", epoch_id)
+    # Matching reads files in the caller's session, whose joins split a frequent name pair; a stream's own session doesn't.
+    spark = records.sparkSession
+
+    def keep_matches(named: DataFrame, answers: DataFrame, sink: str, epoch_id: int) -> None:
+        write_epoch(named.join(answers, PAIR).select(*ANSWERED.fieldNames()), f"{folder}/{sink}", epoch_id)
+
+    def keep_records(firsts: DataFrame, epoch_id: int) -> None:
+        write_epoch(firsts.select("record_id", F.col("p_first").alias("first_name"), F.col("p_last").alias("last_name"),
+                                  "arrived_at"), f"{folder}/first", epoch_id)
+        named = _named_records(spark, folder).where(F.col("epoch") == epoch_id)
+        keep_matches(named, _earliest_answers(read_epochs(spark, f"{folder}/answers", GIVEN)), MATCHED[0], epoch_id)
 
-    def keep_matches(matches: DataFrame, epoch_id: int) -> None:
-        write_epoch(matches, f"{folder}/answered", epoch_id)
+    def keep_answers(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(_earliest_answers(usable_responses(batch).withColumnRenamed("requested_at", "answered_at")),
+                    f"{folder}/answers", epoch_id)
+        answers = read_epochs(spark, f"{folder}/answers", GIVEN)
+        known = _earliest_answers(answers.where(F.col("epoch") < epoch_id)).select(
+            *PAIR, F.struct("answered_at", "response_id").alias("known"))
+        # An answer given after a known one changes nothing.
+        new = (answers.where(F.col("epoch") == epoch_id).join(known, PAIR, "left")
+               .where(F.col("known").isNull() | (F.struct("answered_at", "response_id") < F.col("known"))))
+        keep_matches(_named_records(spark, folder), new, MATCHED[1], epoch_id)
 
-    run_until_caught_up(records.writeStream.foreachBatch(record_writer(keep_new, f"{folder}/seen", ["p_first", "p_last"])),
+    run_until_caught_up(records.writeStream.foreachBatch(record_writer(keep_records, f"{folder}/seen", ["p_first", "p_last"])),
                         f"{folder}/checkpoint-first")
-    named = (read_stream(records.sparkSession, f"{folder}/first", NAMED)
-             .where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-             .withColumn("share", F.pmod(F.xxhash64("record_id"), F.lit(shares)).cast("int")))
-    answers = (usable_responses(responses).withColumnRenamed("requested_at", "answered_at")
-               .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
-    matches = named.join(answers, [*PAIR, "share"]).select(*ANSWERED.fieldNames())
-    run_until_caught_up(matches.writeStream.foreachBatch(keep_matches), f"{folder}/checkpoint-answered")
+    run_until_caught_up(responses.writeStream.foreachBatch(keep_answers), f"{folder}/checkpoint-answered")
+
+
+def _named_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_epochs(spark, f"{folder}/first", NAMED).where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+
+
+def _matches(spark: SparkSession, folder: str) -> DataFrame:
+    by_record, by_answer = (read_epochs(spark, f"{folder}/{sink}", ANSWERED) for sink in MATCHED)
+    return by_record.unionByName(by_answer)
 
 
 def answered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that has an answer, with the earliest one; answers that came later change nothing."""
     earliest = F.min_by(F.struct(*[c for c in ANSWERED.fieldNames() if c != "record_id"]), F.struct("answered_at", "response_id"))
-    return (read_epochs(spark, f"{folder}/answered", ANSWERED).groupBy("record_id").agg(earliest.alias("a"))
+    return (_matches(spark, folder).groupBy("record_id").agg(earliest.alias("a"))
             .select("record_id", "a.*")
             .select("record_id", *PAIR, "arrived_at", "answered_at", F.greatest("arrived_at", "answered_at").alias("ready_at"), *ANSWER))
 
 
 def waiting_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records with a whole name that still wait for an answer."""
-    answered = read_epochs(spark, f"{folder}/answered", ANSWERED).select("record_id")
-    return (read_epochs(spark, f"{folder}/first", NAMED).drop("epoch")
-            .where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-            .join(answered, "record_id", "left_anti"))
+    return (_named_records(spark, folder).drop("epoch")
+            .join(_matches(spark, folder).select("record_id"), "record_id", "left_anti"))
