@@ -36,7 +36,11 @@ LONG_WORD_CHARS = 1 << 20
 # About so many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 400
 EM_STEPS = 3
-REMEMBERED = 700_000
+# Distinct words that a Python worker remembers, and those that it scores at a time.  New words never stop coming,
+# so remembering more of them takes memory and saves little time.
+REMEMBERED, SCORED_AT_ONCE = 200_000, 10_000
+# Texts to score at a time.
+TEXTS_AT_ONCE = 1000
 # A text is implausible if it is less probable, per character, than all but this share of the labelled
 # excerpts of so many words.  Longer texts vary less.
 IMPLAUSIBLE_SHARE, EXCERPT_WORDS = 0.002, 10
@@ -269,8 +273,8 @@ class TextScorer:
         if len(self.known) > REMEMBERED:
             self.forget()
         new = list({w for t in texts for w in t.split()}.difference(self.known))
-        for i in range(0, len(new), 20_000):
-            self.learn(new[i:i + 20_000])
+        for i in range(0, len(new), SCORED_AT_ONCE):
+            self.learn(new[i:i + SCORED_AT_ONCE])
         result = np.zeros((len(texts), self.scores.shape[1]))
         for i, text in enumerate(texts):
             result[i] = self.scores[list(map(self.known.__getitem__, text.split()))].sum(axis=0)
@@ -311,17 +315,17 @@ def identify_languages(documents: DataFrame, models: dict[str, Language], vocabu
         def predict(batch: pa.RecordBatch) -> dict:
             texts = as_bytes(batch.column("text"))
             best, sure, plausible = ["und"] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
-            for i in range(0, len(texts) if scorer else 0, 1000):
-                logs, sizes = scorer.score(texts[i:i + 1000])
+            if scorer and texts:
+                logs, sizes = scorer.score(texts)
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 top = logs.argmax(axis=1)
                 seen = sizes > 0
-                plausible[i:i + 1000] = seen & (logs.max(axis=1) >= least[top] * sizes)
-                sure[i:i + 1000] = np.where(seen, 1 / odds.sum(axis=1), 0)
-                best[i:i + 1000] = [languages[k] if s else "und" for k, s in zip(top, seen)]
+                plausible = seen & (logs.max(axis=1) >= least[top] * sizes)
+                sure = np.where(seen, 1 / odds.sum(axis=1), 0)
+                best = [languages[k] if s else "und" for k, s in zip(top, seen)]
             return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(sure),
                     "plausible": pa.array(plausible)}
         return predict
 
     return map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text", *carried), None,
-                    "doc_id long, lang_pred string, score double, plausible boolean", start, carried=carried)
+                    "doc_id long, lang_pred string, score double, plausible boolean", start, TEXTS_AT_ONCE, carried)

@@ -20,6 +20,8 @@ from personae.llm.text import as_bytes, map_rows
 from personae.sources.storage import stage
 
 SYMBOLS, WHITE_SPACE = b"#*$%&|<>", b" \t\n\x0b\x0c\r"
+# Texts to measure at a time.
+TEXTS_AT_ONCE = 1000
 WINDOW = 5
 WINDOW_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                            0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -70,7 +72,7 @@ def measure_documents(documents: DataFrame, carried: Sequence[str] = ()) -> Data
             name: pa.array(column, pa.int64()) for name, column in zip([*METRICS, "n_lines"], zip(*rows))}
     metrics = map_rows(documents.selectExpr("cast(doc_id as long) doc_id", "text", "cast(source as string) host", *carried), apply,
                        "doc_id long, host string, " + ", ".join(f"{m} long" for m in [*METRICS, "n_lines"]),
-                       carried=carried)
+                       rows=TEXTS_AT_ONCE, carried=carried)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     low, high = MEAN_WORD_CHARS
     other = ((F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))

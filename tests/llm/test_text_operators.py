@@ -1,5 +1,6 @@
 """Dedup, quality, language and packing operators against brute force on small odd tables."""
 
+import itertools
 import os
 import random
 import re
@@ -208,6 +209,20 @@ def test_segmentations_are_summed():
     assert np.allclose(language_id.word_logs(words, probability, pieces), [brute(w) for w in words])
 
 
+def test_new_words_do_not_fill_the_memory():
+    """Texts without a common word, made up for the test, are scored alike, and their words are forgotten in time."""
+    pieces = language_id.read_pieces(tokenizer_path("piece_bpe_32k.model"))
+    scorer = language_id.TextScorer(np.full((pieces.size, 2), 1 / pieces.size), pieces)
+    made_up = map(bytes, itertools.product(b"abcdefghijklmnopqrstuvwxyz", repeat=4))
+    first = b" ".join(itertools.islice(made_up, 50_000))
+    before, remembered = scorer.score([first])[0], []
+    for _ in range(7):
+        scorer.score([b" ".join(itertools.islice(made_up, 50_000))])
+        remembered.append(len(scorer.known))
+    assert max(remembered) <= 250_000
+    assert np.allclose(scorer.score([first])[0], before)
+
+
 def test_languages_of_held_out_texts(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
     vocabulary = tokenizer_path("piece_bpe_32k.model")
