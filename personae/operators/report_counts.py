@@ -8,6 +8,7 @@ changes alone, and the counts are far smaller than the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -17,11 +18,11 @@ from personae.functions.columns import birth_month, round_ratio, same_label
 AGE_IN_COUNTRY, NAME_IN_STATE, LABEL_IN_COUNTRY, MONTH_IN_COUNTRY, AGE_IN_NATION = "age", "name", "label", "month", "nation_age"
 
 
-def report_counts(people: DataFrame, copies: str | None = None) -> DataFrame:
+def report_counts(people: DataFrame, copies: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``kind``, ``key``, ``value`` and ``people`` for all that the reports count.
 
     ``copies`` names a column with the number of times that each row counts; it is
-    negative for rows that leave the table.
+    negative for rows that leave the table.  Rows that differ in the columns ``by`` are counted apart.
     """
     def one(kind: str, key: str, value: F.Column) -> F.Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), value.cast("string").alias("value"))
@@ -33,13 +34,13 @@ def report_counts(people: DataFrame, copies: str | None = None) -> DataFrame:
                one(LABEL_IN_COUNTRY, "country", same_label("gender", "predicted_gender"))),
         one(MONTH_IN_COUNTRY, "country", birth_month("birth_date")),
         one(AGE_IN_NATION, "nationality", age)))
-    return summed(people.select(F.explode(counted).alias("c"), (F.col(copies) if copies else F.lit(1)).alias("people"))
-                  .select("c.*", "people"))
+    return summed(people.select(*by, F.explode(counted).alias("c"), (F.col(copies) if copies else F.lit(1)).alias("people"))
+                  .select(*by, "c.*", "people"), by)
 
 
-def summed(counts: DataFrame) -> DataFrame:
+def summed(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts of the same thing added up; those that cancel out go."""
-    return (counts.groupBy("kind", "key", "value").agg(F.sum("people").cast("bigint").alias("people"))
+    return (counts.groupBy(*by, "kind", "key", "value").agg(F.sum("people").cast("bigint").alias("people"))
             .where(F.col("people") != 0))
 
 

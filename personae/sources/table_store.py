@@ -32,7 +32,10 @@ class TableChanged(RuntimeError):
 
 @dataclass
 class Version:
-    """One line of a table's log."""
+    """One line of a table's log.
+
+    ``path`` is a folder or, for versions that share rows with later ones, a pattern of folders to read together.
+    """
 
     number: int
     path: str

@@ -43,6 +43,32 @@ def test_every_month_equals_a_full_run(spark, data_root, scratch_dir):
         assert state == full
 
 
+def test_people_who_stay_are_not_written_every_month(spark, small_dir, scratch_dir):
+    """500 people stay while one lands in each of six months; all of them are made up for the test."""
+    users = spark.range(500).select(F.format_string("p%d@example.com", "id").alias("email"), F.lit("Ann").alias("first_name"))
+    users = users.select(*[F.col(f.name) if f.name in users.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.USERS])
+    landed = [(i, 1, i, dt.datetime(2024, i, 5), dt.datetime(2024, i, 6), {"email": f"p{i // 2}@example.com"}) for i in range(1, 7)]
+    records = spark.createDataFrame(landed, schemas.RECORDS)
+    responses = tables.read_name_responses(spark, small_dir).limit(0)
+    monthly_reports.report_changes_by_month(users, records, responses, "monthly.stored", scratch_dir)
+    versions, stored = table_store.versions(spark, scratch_dir, "monthly.stored"), {}
+    for version in versions:
+        files = spark.read.schema(schemas.USERS).parquet(version.path).groupBy("_metadata.file_path").count().collect()
+        assert sum(r["count"] for r in files) == version.rows
+        stored |= {r["file_path"]: r["count"] for r in files}
+    assert [version.rows for version in versions] == [500] * 6
+    assert sum(stored.values()) <= 2 * 500 + 5 * 6
+
+
+def test_spans_hold_each_place_once():
+    for places in range(1, 20):
+        for start in range(places):
+            for end in range(start, places + 1):
+                spans = monthly_reports.spans_between(start, end, places)
+                found = [len(set(spans) & set(monthly_reports.spans_around(i, places))) for i in range(places)]
+                assert found == [int(start <= i < end) for i in range(places)] and len(set(spans)) == len(spans)
+
+
 def test_counts_give_the_same_values_as_the_reports(spark, mid_dir):
     users = tables.read_users(spark, mid_dir)
     got = {(r.report, r.item): r.value for r in items_from_counts(report_counts(users)).collect()}
